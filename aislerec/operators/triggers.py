@@ -68,15 +68,19 @@ def trigger_product_scores(weighted: DataFrame, points: DataFrame) -> DataFrame:
                 .withColumn("bucket", F.col("_marks_before") + 1))
     partial = bucketed.groupBy(*PRODUCT_KEY, "bucket").agg(
         F.sum("weight").alias("w"), F.min("seq").alias("fs"))
-    triggers_per_user = points.groupBy("user_id").agg(F.max("trigger_no").alias("last_trigger"))
+    # Buckets count this input's triggers from 1; ``first`` maps them back to
+    # trigger numbers, which need not start at 1 when an earlier ledger
+    # already produced triggers (a streaming micro-batch).
+    per_user = points.groupBy("user_id").agg(
+        F.min("trigger_no").alias("first"), F.count(F.lit(1)).alias("triggers"))
     keys = (partial.groupBy(*PRODUCT_KEY)
             .agg(F.min("bucket").alias("b0"), F.min("fs").alias("first_seq"))
-            .join(triggers_per_user, "user_id")
-            .filter(F.col("b0") <= F.col("last_trigger")))
+            .join(per_user, "user_id")
+            .filter(F.col("b0") <= F.col("triggers")))
     # One row per (key, trigger it is visible in): exactly the output size.
     expanded = keys.select(
         *PRODUCT_KEY, "first_seq",
-        F.explode(F.sequence(F.col("b0"), F.col("last_trigger"))).alias("t"),
+        F.explode(F.sequence(F.col("b0"), F.col("triggers"))).alias("t"),
         F.lit(0).cast("bigint").alias("w"), F.lit(1).alias("kind"))
     contributions = partial.select(
         *PRODUCT_KEY, F.lit(None).cast("bigint").alias("first_seq"),
@@ -86,10 +90,12 @@ def trigger_product_scores(weighted: DataFrame, points: DataFrame) -> DataFrame:
               .filter(F.col("kind") == 1))
     per_product = valued.groupBy("user_id", "t", "product_id").agg(
         F.max_by("value", "first_seq").alias("value"))
-    maps = per_product.groupBy("user_id", F.col("t").alias("trigger_no")).agg(
+    maps = per_product.groupBy("user_id", "t").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("product_id", "value"))))
         .alias("product_scores"))
-    return (points.join(maps, ["user_id", "trigger_no"], "left")
+    numbered = points.join(per_user.select("user_id", "first"), "user_id").withColumn(
+        "t", F.col("trigger_no") - F.col("first") + 1)
+    return (numbered.join(maps, ["user_id", "t"], "left")
             .select("user_id", "trigger_no", "trigger_seq",
                     F.coalesce(F.col("product_scores"), empty_scores()).alias("product_scores")))
 

@@ -48,6 +48,25 @@ points AS (
   FROM numbered WHERE key_no % 5 = 0
 )"""
 
+# One row per (refresh point, product entry of its map); points with an empty
+# map keep one row with a NULL product.
+_TRIGGER_ENTRIES = _POINTS + """,
+cut AS (
+  SELECT p.user_id, p.trigger_no, w.interaction_type, w.product_id,
+         sum(w.weight) AS value, min(w.seq) AS first_seq
+  FROM points p JOIN weighted w ON w.user_id = p.user_id AND w.seq <= p.trigger_seq
+  WHERE w.interaction_type IN ('click', 'purchase') AND w.product_id IS NOT NULL
+  GROUP BY ALL
+),
+per_product AS (
+  SELECT user_id, trigger_no, product_id, CAST(arg_max(value, first_seq) AS BIGINT) AS value
+  FROM cut GROUP BY ALL
+),
+tps AS (
+  SELECT p.user_id, p.trigger_no, p.trigger_seq, pp.product_id, pp.value
+  FROM points p LEFT JOIN per_product pp USING (user_id, trigger_no)
+)"""
+
 VALIDATE_INTERACTIONS_SQL = "WITH " + _VALIDATED + """
 SELECT seq, user_id, interaction_type, product_id, search_query, score, reject_reason
 FROM validated"""
@@ -141,3 +160,14 @@ FROM (
   WHERE interaction_type IN ('click', 'purchase') AND product_id IS NOT NULL
   GROUP BY product_id
 ) t LEFT JOIN products p ON p.id = t.product_id"""
+
+STREAM_VALIDATE_INTERACTIONS_SQL = "WITH " + _WEIGHTED + """
+SELECT seq, ts, user_id, interaction_type, product_id, search_query, weight,
+  CAST(NULL AS VARCHAR) AS reject_reason
+FROM weighted
+UNION ALL
+SELECT seq, ts, user_id, interaction_type, product_id, search_query, CAST(NULL AS BIGINT),
+  reject_reason
+FROM validated WHERE reject_reason IS NOT NULL"""
+
+STREAM_RECOMMENDATION_TRIGGERS_SQL = TRIGGER_PRODUCT_SCORES_SQL

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aislerec.functions.text import parse_int64
 from aislerec.operators import catalog as catalog_ops
+from aislerec.operators import display as display_ops
 from aislerec.operators import interactions as events_ops
 from aislerec.operators import recommend as ops
 from aislerec.operators import triggers as trig
@@ -146,6 +147,10 @@ def serve_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return ops.serve_recommendations(requested, read_table(spark, root, "recommendation_store"))
 
 
+def recommendation_cards(spark: SparkSession, root: str) -> DataFrame:
+    return display_ops.recommendation_cards(read_table(spark, root, "recommendation_store"))
+
+
 def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
     return ops.recommendation_coverage(read_table(spark, root, "recommendation_store"),
                                        display_names(spark, root))
