@@ -260,13 +260,17 @@ def proxy_picks(requests: DataFrame, interacted: DataFrame, user_factors: DataFr
     codes = (interacted.withColumnRenamed("user_id", "raw_user_id")
              .join(requests.select(*REQUEST, "user_id"), REQUEST)
              .select("raw_user_id", "user_id", "trigger_no", "item_id_numeric").distinct())
-    proxy = user_factors.filter(F.col("id") == proxy_user).select(
-        F.lit(proxy_user).alias("_proxy"), F.col("features").alias("_pf"))
+    # One user's factor: a handful of numbers, inlined as a literal array.
+    proxy = user_factors.filter(F.col("id") == proxy_user).select("features").first()
+    if proxy is None or proxy["features"] is None:
+        return codes.select("raw_user_id", "user_id", "trigger_no", "item_id_numeric",
+                            F.lit(None).cast("double").alias("score"),
+                            F.lit(None).cast("int").alias("pick")).limit(0)
+    vector = F.array(*[F.lit(float(x)) for x in proxy["features"]])
     items = item_factors.select(F.col("id").cast("bigint").alias("item_id_numeric"),
                                 F.col("features").alias("_if"))
-    scored = (codes.withColumn("_proxy", F.lit(proxy_user)).join(F.broadcast(proxy), "_proxy")
-              .join(items, "item_id_numeric")
-              .withColumn("score", dot(F.col("_pf"), F.col("_if")))
+    scored = (codes.join(items, "item_id_numeric")
+              .withColumn("score", dot(vector, F.col("_if")))
               .filter(F.col("score") > 0))
     order = Window.partitionBy(*REQUEST).orderBy(F.col("score").desc(), F.col("item_id_numeric"))
     return (scored.withColumn("pick", F.row_number().over(order)).filter(F.col("pick") <= n)
