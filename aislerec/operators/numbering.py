@@ -133,6 +133,9 @@ def running_total(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[C
                                            F.lit(0)).cast("bigint"))
     orders = [F.col(c).asc_nulls_first() for c in groups] + [
         F.col(o).asc_nulls_first() if isinstance(o, str) else o for o in order_by]
+    # Range partitioning first samples its input in a separate job; caching
+    # the input keeps that job from computing the upstream plan twice.
+    work = work.persist()
     ranged = work.repartitionByRange(parts, *orders).sortWithinPartitions(*orders)
     schema = T.StructType(ranged.schema.fields + [
         T.StructField(_PID, T.IntegerType(), False),
@@ -142,6 +145,7 @@ def running_total(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[C
     ])
     scanner = _partition_scanner(groups, _VALUE, _PID, _POS, _RUN, _HEAD)
     scanned = ranged.mapInPandas(scanner, schema).checkpoint(eager=True)
+    work.unpersist()
 
     key = F.struct(*[F.col(c) for c in groups])
     summary = scanned.groupBy(_PID).agg(

@@ -7,14 +7,18 @@ product-to-score map, built from click and purchase keys only, where for a
 product with both a click and a purchase key the key created last wins.
 
 The map of trigger t must not see events after it.  Instead of joining every
-event to every later trigger (quadratic per user), each event is placed in the
-first trigger that covers it (its "bucket"), weights are summed per
-(key, bucket), and a running total over buckets gives the key's value at each
-trigger.  Both scans use ``running_total``, which splits hot users.
+event to every later trigger (quadratic per user), one ordered scan over each
+user's timeline (key creations and product events, by seq) numbers the keys
+and places every event in the first trigger that covers it (its "bucket");
+weights are summed per (key, bucket), and a second running total over
+buckets gives each key's value at each trigger.  Both scans use
+``running_total``, which splits hot users over tasks.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +34,17 @@ def number_ledger_keys(ledger: DataFrame) -> DataFrame:
     return number_rows(ledger, ["user_id"], ["first_seq"], "key_no")
 
 
-def trigger_points(ledger: DataFrame, every: int = TRIGGER_EVERY) -> DataFrame:
-    """One row per refresh point: (user_id, trigger_no, trigger_seq)."""
-    numbered = number_ledger_keys(ledger.select("user_id", "first_seq"))
+def points_from_numbered(numbered: DataFrame, every: int = TRIGGER_EVERY) -> DataFrame:
     return (numbered.filter(F.col("key_no") % every == 0)
             .select("user_id", (F.col("key_no") / every).cast("bigint").alias("trigger_no"),
                     F.col("first_seq").alias("trigger_seq")))
 
 
+def trigger_points(ledger: DataFrame, every: int = TRIGGER_EVERY) -> DataFrame:
+    """One row per refresh point: (user_id, trigger_no, trigger_seq)."""
+    return points_from_numbered(number_ledger_keys(ledger.select("user_id", "first_seq")), every)
+
+
 def product_events(weighted: DataFrame) -> DataFrame:
     """Accepted click and purchase entries that name a product."""
     return weighted.filter(F.col("interaction_type").isin("click", "purchase")
@@ -48,39 +55,59 @@ def empty_scores():
     return F.create_map().cast(PRODUCT_SCORES)
 
 
-def trigger_product_scores(weighted: DataFrame, points: DataFrame) -> DataFrame:
-    """For every trigger, the user's product-score map as of that trigger.
+@dataclass
+class Timeline:
+    """One ordered scan of users' key creations and product events."""
+
+    keys: DataFrame      # user_id, first_seq, key_no
+    events: DataFrame    # user_id, interaction_type, product_id, seq, weight, bucket
 
-    ``weighted`` are accepted weighted entries (one per seq); ``points`` the
-    rows of ``trigger_points`` over the same entries.
+
+def scan_timeline(keys: DataFrame, product_rows: DataFrame,
+                  every: int = TRIGGER_EVERY) -> Timeline:
+    """Number keys and bucket product events in one pass per user.
+
+    ``keys`` are (user_id, first_seq) of every ledger key of the users;
+    ``product_rows`` are (user_id, interaction_type, product_id, seq, weight).
+    At equal seq an event sorts before the key it creates, so the running
+    count at an event is the number of keys created strictly before it, and
+    the event belongs to trigger ``floor(count / every) + 1``.
     """
-    events = product_events(weighted).select(
-        *PRODUCT_KEY, "seq", "weight", F.lit(0).alias("kind"), F.lit(0).alias("mark"))
-    marks = points.select(
+    creations = keys.select(
         "user_id", F.lit(None).cast("string").alias("interaction_type"),
-        F.lit(None).cast("string").alias("product_id"), F.col("trigger_seq").alias("seq"),
-        F.lit(0).cast("bigint").alias("weight"), F.lit(1).alias("kind"), F.lit(1).alias("mark"))
-    # Triggers strictly before an event; at equal seq the event sorts first,
-    # because the event that creates key 5t belongs to trigger t.
-    scanned = running_total(events.unionByName(marks), ["user_id"], ["seq", "kind"],
-                            "_marks_before", value="mark")
-    bucketed = (scanned.filter(F.col("kind") == 0)
-                .withColumn("bucket", F.col("_marks_before") + 1))
+        F.lit(None).cast("string").alias("product_id"), F.col("first_seq").alias("seq"),
+        F.lit(0).cast("bigint").alias("weight"), F.lit(1).alias("kind"))
+    events = product_rows.select("user_id", "interaction_type", "product_id", "seq", "weight",
+                                 F.lit(0).alias("kind"))
+    scanned = running_total(creations.unionByName(events), ["user_id"], ["seq", "kind"],
+                            "_run", value="kind")
+    numbered = scanned.filter(F.col("kind") == 1).select(
+        "user_id", F.col("seq").alias("first_seq"), F.col("_run").alias("key_no"))
+    bucketed = scanned.filter(F.col("kind") == 0).select(
+        "user_id", "interaction_type", "product_id", "seq", "weight",
+        (F.floor(F.col("_run") / every) + 1).cast("bigint").alias("bucket"))
+    return Timeline(keys=numbered, events=bucketed)
+
+
+def scores_at_points(bucketed: DataFrame, points: DataFrame) -> DataFrame:
+    """The product-score map of every point from bucketed product events.
+
+    Buckets and trigger numbers count the same triggers; contributions from
+    buckets before a user's first listed point are carried into it.
+    """
     partial = bucketed.groupBy(*PRODUCT_KEY, "bucket").agg(
         F.sum("weight").alias("w"), F.min("seq").alias("fs"))
-    # Buckets count this input's triggers from 1; ``first`` maps them back to
-    # trigger numbers, which need not start at 1 when an earlier ledger
-    # already produced triggers (a streaming micro-batch).
-    per_user = points.groupBy("user_id").agg(
-        F.min("trigger_no").alias("first"), F.count(F.lit(1)).alias("triggers"))
+    per_user = points.groupBy("user_id").agg(F.min("trigger_no").alias("first"),
+                                             F.max("trigger_no").alias("last"))
     keys = (partial.groupBy(*PRODUCT_KEY)
             .agg(F.min("bucket").alias("b0"), F.min("fs").alias("first_seq"))
             .join(per_user, "user_id")
-            .filter(F.col("b0") <= F.col("triggers")))
+            .withColumn("b0", F.greatest("b0", "first"))
+            .filter(F.col("b0") <= F.col("last")))
     # One row per (key, trigger it is visible in): exactly the output size.
     expanded = keys.select(
         *PRODUCT_KEY, "first_seq",
-        F.explode(F.sequence(F.col("b0"), F.col("triggers"))).alias("t"),
+        F.explode(F.sequence(F.col("b0"), F.col("last"))).alias("t"),
         F.lit(0).cast("bigint").alias("w"), F.lit(1).alias("kind"))
     contributions = partial.select(
         *PRODUCT_KEY, F.lit(None).cast("bigint").alias("first_seq"),
@@ -90,16 +117,25 @@ def trigger_product_scores(weighted: DataFrame, points: DataFrame) -> DataFrame:
               .filter(F.col("kind") == 1))
     per_product = valued.groupBy("user_id", "t", "product_id").agg(
         F.max_by("value", "first_seq").alias("value"))
-    maps = per_product.groupBy("user_id", "t").agg(
+    maps = per_product.groupBy("user_id", F.col("t").alias("trigger_no")).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("product_id", "value"))))
         .alias("product_scores"))
-    numbered = points.join(per_user.select("user_id", "first"), "user_id").withColumn(
-        "t", F.col("trigger_no") - F.col("first") + 1)
-    return (numbered.join(maps, ["user_id", "t"], "left")
+    return (points.join(maps, ["user_id", "trigger_no"], "left")
             .select("user_id", "trigger_no", "trigger_seq",
                     F.coalesce(F.col("product_scores"), empty_scores()).alias("product_scores")))
 
 
+def trigger_product_scores(weighted: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For every trigger, the user's product-score map as of that trigger.
+
+    ``weighted`` are accepted weighted entries (one per seq) and ``ledger``
+    their ledger.  Two ordered scans in all: the timeline and the values.
+    """
+    timeline = scan_timeline(ledger.select("user_id", "first_seq"),
+                             product_events(weighted).select(*PRODUCT_KEY, "seq", "weight"))
+    return scores_at_points(timeline.events, points_from_numbered(timeline.keys))
+
+
 def latest_trigger_per_user(points: DataFrame) -> DataFrame:
     """Each user text's last refresh point."""
     return points.groupBy("user_id").agg(

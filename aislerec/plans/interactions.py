@@ -70,8 +70,7 @@ def trigger_points(spark: SparkSession, root: str) -> DataFrame:
 
 def trigger_product_scores(spark: SparkSession, root: str) -> DataFrame:
     weighted = ops.weight_interactions(events(spark, root))
-    points = trig.trigger_points(ops.interaction_ledger(weighted))
-    return trig.trigger_product_scores(weighted, points)
+    return trig.trigger_product_scores(weighted, ops.interaction_ledger(weighted))
 
 
 def lower_median_seq(seqs: DataFrame) -> int:

@@ -64,8 +64,7 @@ def catalog_dictionary(spark: SparkSession, root: str) -> DataFrame:
 def event_trigger_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every refresh point of the posted events with its as-of score map."""
     weighted = events_ops.weight_interactions(read_table(spark, root, "interaction_events"))
-    points = trig.trigger_points(events_ops.interaction_ledger(weighted))
-    return trig.trigger_product_scores(weighted, points)
+    return trig.trigger_product_scores(weighted, events_ops.interaction_ledger(weighted))
 
 
 def interacted_items(spark: SparkSession, root: str) -> DataFrame:

@@ -33,8 +33,7 @@ def latest_trigger_messages(spark: SparkSession, root: str) -> DataFrame:
 def computed_triggers(spark: SparkSession, root: str) -> DataFrame:
     """Refresh points of the posted events with their as-of score maps."""
     weighted = events_ops.weight_interactions(read_table(spark, root, "interaction_events"))
-    points = trig.trigger_points(events_ops.interaction_ledger(weighted))
-    return trig.trigger_product_scores(weighted, points)
+    return trig.trigger_product_scores(weighted, events_ops.interaction_ledger(weighted))
 
 
 def encode_trigger_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -55,9 +55,8 @@ def test_ledger_counts_keys_exactly(spark):
 
 def test_trigger_sees_only_earlier_events(spark):
     weighted = ev.weight_interactions(events_df(spark, WALK))
-    points = trig.trigger_points(ev.interaction_ledger(weighted))
     rows = {(r.user_id, r.trigger_no): (r.trigger_seq, r.product_scores)
-            for r in trig.trigger_product_scores(weighted, points).collect()}
+            for r in trig.trigger_product_scores(weighted, ev.interaction_ledger(weighted)).collect()}
     assert rows == {("7", 1): (6, {"A": 5, "B": 1}), ("8", 1): (14, {})}
 
 

@@ -57,8 +57,7 @@ def test_event_stream_equals_batch_across_restart(spark, scratch):
     ledger = ev.interaction_ledger(weighted)
     assert sorted_rows(events.read_ledger(spark, state), ev.LEDGER_COLUMNS) == sorted_rows(
         ledger, ev.LEDGER_COLUMNS)
-    points = trig.trigger_points(ledger)
-    want = trig.trigger_product_scores(weighted, points)
+    want = trig.trigger_product_scores(weighted, ledger)
     got = events.read_triggers(spark, state)
     cols = ["user_id", "trigger_no", "trigger_seq"]
     assert sorted_rows(got, cols) == sorted_rows(want, cols)
