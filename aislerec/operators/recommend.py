@@ -79,9 +79,16 @@ def parse_requests(trigger_scores: DataFrame) -> DataFrame:
             .filter(F.col("user_id").isNotNull()))
 
 
+def known_users(history: DataFrame) -> DataFrame:
+    """Distinct user ids with a historical rating."""
+    return history.select("user_id").distinct()
+
+
 def route_requests(requests: DataFrame, history: DataFrame, user_factors: DataFrame) -> DataFrame:
-    """Add in_history, in_model, map_size and route to every request."""
-    known = history.select("user_id").distinct().withColumn("in_history", F.lit(True))
+    """Add in_history, in_model, map_size and route to every request.
+
+    ``history`` needs a ``user_id`` column (ratings or ``known_users``)."""
+    known = known_users(history).withColumn("in_history", F.lit(True))
     modeled = (user_factors.select(F.col("id").cast("bigint").alias("user_id")).distinct()
                .withColumn("in_model", F.lit(True)))
     routed = (requests.join(known, "user_id", "left").join(modeled, "user_id", "left")
@@ -163,33 +170,42 @@ def _item_block(items: DataFrame):
     return codes, matrix
 
 
+def item_blocks(item_factors: DataFrame, max_broadcast_items: int = MAX_BROADCAST_ITEMS) -> list:
+    """Broadcast the item factors as blocks of at most ``max_broadcast_items``
+    codes each (the count is checked first).  Prepare once and reuse across
+    scoring calls, for example across the micro-batches of a stream."""
+    spark = item_factors.sparkSession
+    item_count = item_factors.count()
+    blocks = max(1, -(-item_count // max_broadcast_items))
+    shared = []
+    for block in range(blocks):
+        items = item_factors if blocks == 1 else item_factors.filter(
+            F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)
+        shared.append(spark.sparkContext.broadcast(_item_block(items)))
+    return shared
+
+
 def top_items_for_users(users: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                        n: int = TOP_N, max_broadcast_items: int = MAX_BROADCAST_ITEMS) -> DataFrame:
+                        n: int = TOP_N, max_broadcast_items: int = MAX_BROADCAST_ITEMS,
+                        blocks: list | None = None) -> DataFrame:
     """Each user's ``n`` best items by dot product, ties by lower code.
 
     ``users`` has a ``user_id`` column; users without a factor give no row.
-    Item factors travel to executors as broadcast blocks of at most
-    ``max_broadcast_items`` codes (their size is checked first); users stay
-    distributed and are scored block by block, and the per-block top-n lists
-    are merged with a rank filter that Spark applies before the shuffle.
+    Item factors travel to executors as broadcast blocks (see
+    ``item_blocks``); users stay distributed and are scored block by block,
+    and the per-block top-n lists are merged with a rank filter that Spark
+    applies before the shuffle.
     """
-    spark = users.sparkSession
     scored_users = (users.select("user_id").distinct()
                     .join(user_factors.select(F.col("id").cast("bigint").alias("user_id"),
                                               "features"), "user_id"))
-    item_count = item_factors.count()
-    blocks = max(1, -(-item_count // max_broadcast_items))
+    shared = blocks if blocks is not None else item_blocks(item_factors, max_broadcast_items)
     schema = "user_id bigint, rank int, item_id_numeric bigint, score double"
-    parts = []
-    for block in range(blocks):
-        items = item_factors if blocks == 1 else item_factors.filter(
-            F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)
-        shared = spark.sparkContext.broadcast(_item_block(items))
-        parts.append(scored_users.mapInPandas(_top_n_scan(shared, n), schema))
+    parts = [scored_users.mapInPandas(_top_n_scan(block, n), schema) for block in shared]
     merged = parts[0]
     for part in parts[1:]:
         merged = merged.unionByName(part)
-    if blocks == 1:
+    if len(parts) == 1:
         return merged
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id_numeric"))
     return (merged.withColumn("rank", F.row_number().over(order).cast("int"))
@@ -197,13 +213,14 @@ def top_items_for_users(users: DataFrame, user_factors: DataFrame, item_factors:
 
 
 def model_top_items(routes: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                    n: int = TOP_N) -> DataFrame:
+                    n: int = TOP_N, blocks: list | None = None) -> DataFrame:
     """Top-n items of every request whose user the model knows.
 
     Scoring runs once per distinct user, however many requests it has.
     """
     modeled = routes.filter(F.col("in_model"))
-    top = top_items_for_users(modeled.select("user_id"), user_factors, item_factors, n)
+    top = top_items_for_users(modeled.select("user_id"), user_factors, item_factors, n,
+                              blocks=blocks)
     return modeled.select("raw_user_id", "user_id", "trigger_no").join(top, "user_id").select(
         "raw_user_id", "user_id", "trigger_no", "rank", "item_id_numeric", "score")
 

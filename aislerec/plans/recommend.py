@@ -39,6 +39,30 @@ class Recommendations:
     routed: DataFrame
 
 
+@dataclass
+class Serving:
+    """Everything a recommendation run reads besides its requests, prepared
+    once: known users, display names, the popular list and the item-factor
+    broadcast blocks.  Streams build it once and reuse it in every batch."""
+
+    model: Model
+    known_users: DataFrame
+    names: DataFrame
+    popular: DataFrame
+    blocks: list
+
+
+def prepare_serving(spark: SparkSession, root: str, model: Model,
+                    n: int = ops.TOP_N) -> Serving:
+    product_names = read_table(spark, root, "product_names")
+    return Serving(
+        model=model,
+        known_users=ops.known_users(read_table(spark, root, "catalog_ratings")).persist(),
+        names=ops.item_display_names(product_names).persist(),
+        popular=ops.popular_items(product_names, n).persist(),
+        blocks=ops.item_blocks(model.item_factors))
+
+
 def display_names(spark: SparkSession, root: str) -> DataFrame:
     return ops.item_display_names(read_table(spark, root, "product_names"))
 
@@ -73,26 +97,23 @@ def interacted_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recommend(spark: SparkSession, root: str, trigger_scores: DataFrame, model: Model,
-              n: int = ops.TOP_N) -> Recommendations:
+              n: int = ops.TOP_N, serving: Serving | None = None) -> Recommendations:
     """Route every request of ``trigger_scores`` (user_id text, trigger_no,
     product_scores) and compute its list.
 
-    Requests are persisted once because every route reads them.
+    Requests and routes are persisted once because every route reads them.
     """
-    history = read_table(spark, root, "catalog_ratings")
-    product_names = read_table(spark, root, "product_names")
-    names = ops.item_display_names(product_names)
-    popular = ops.popular_items(product_names, n)
+    serving = serving or prepare_serving(spark, root, model, n)
     requests = ops.parse_requests(trigger_scores).persist()
-    routes = ops.route_requests(requests, history, model.user_factors).persist()
+    routes = ops.route_requests(requests, serving.known_users, model.user_factors).persist()
     interacted = ops.interacted_items(trigger_scores, model.dictionary)
     top = ops.model_top_items(routes.filter(F.col("route") == ops.MODEL), model.user_factors,
-                              model.item_factors, n)
-    model_recs = ops.model_route_recommendations(routes, top, interacted, names, n)
+                              model.item_factors, n, blocks=serving.blocks)
+    model_recs = ops.model_route_recommendations(routes, top, interacted, serving.names, n)
     proxy_requests = routes.filter(F.col("route") == ops.PROXY)
     proxy_recs = ops.proxy_recommendations(proxy_requests, interacted, model.user_factors,
-                                           model.item_factors, popular, names, n)
-    routed = ops.routed_recommendations(routes, model_recs, proxy_recs, popular, n)
+                                           model.item_factors, serving.popular, serving.names, n)
+    routed = ops.routed_recommendations(routes, model_recs, proxy_recs, serving.popular, n)
     return Recommendations(routes=routes, routed=routed)
 
 

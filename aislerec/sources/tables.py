@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislerec.sources.schemas import TABLE_SCHEMAS
+from aislerec.sources.schemas import TABLE_SCHEMAS, TRIGGER_MESSAGES
 
 
 def table_path(root: str, name: str) -> str:
@@ -53,3 +53,20 @@ def stream_folder(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
+
+
+def read_topic_stream(spark: SparkSession, fmt: str = "kafka", path: str | None = None,
+                      options: dict[str, str] | None = None) -> DataFrame:
+    """Subscribe to the trigger topic.
+
+    A Kafka source (``options`` such as ``kafka.bootstrap.servers`` and
+    ``subscribe``) delivers key, value, topic, partition, offset, timestamp
+    and timestampType itself; a file source at ``path`` is read with the same
+    declared layout.
+    """
+    reader = spark.readStream.format(fmt)
+    if fmt != "kafka":
+        reader = reader.schema(TRIGGER_MESSAGES)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load(path) if path else reader.load()
