@@ -31,6 +31,17 @@ PROFILE_ENTRY_FIELDS = ["interaction_type", "score", "timestamp", "product_id",
 TRIGGER_EVERY = 5
 
 
+def stamp_interactions(events: DataFrame, now: str | None = None) -> DataFrame:
+    """Give events without a ``ts`` their arrival time (naive UTC).
+
+    ``now`` is a timestamp text fixed by the caller, so a replayed batch gets
+    the same stamp; without it the session's local time (UTC) is used.
+    Events that carry a ts keep it.
+    """
+    arrival = F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
+    return events.withColumn("ts", F.coalesce(F.col("ts"), arrival))
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per seq: redelivered copies are identical, keep any one."""
     return events.dropDuplicates(["seq"])

@@ -10,16 +10,17 @@ The map of trigger t must not see events after it.  Instead of joining every
 event to every later trigger (quadratic per user), one ordered scan over each
 user's timeline (key creations and product events, by seq) numbers the keys
 and places every event in the first trigger that covers it (its "bucket");
-weights are summed per (key, bucket), and a second running total over
-buckets gives each key's value at each trigger.  Both scans use
-``running_total``, which splits hot users over tasks.
+weights are summed per (key, bucket), and a running sum over each key's
+buckets gives its value at each trigger.  The timeline scan uses
+``running_total``, which splits hot users over tasks; the per-key window
+holds at most one row per refresh point of the key's user.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislerec.operators.interactions import TRIGGER_EVERY
@@ -92,31 +93,41 @@ def scan_timeline(keys: DataFrame, product_rows: DataFrame,
 def scores_at_points(bucketed: DataFrame, points: DataFrame) -> DataFrame:
     """The product-score map of every point from bucketed product events.
 
-    Buckets and trigger numbers count the same triggers; contributions from
-    buckets before a user's first listed point are carried into it.
+    Weights are summed per (key, bucket), which leaves at most one row per
+    refresh point of the key's user.  A window over those rows gives each
+    key's running value and the bucket where it next changes; the value
+    holds for every trigger until then, so each row is exploded straight
+    into its output rows.  Contributions from buckets before a user's first
+    listed point are carried into it.
     """
     partial = bucketed.groupBy(*PRODUCT_KEY, "bucket").agg(
         F.sum("weight").alias("w"), F.min("seq").alias("fs"))
     per_user = points.groupBy("user_id").agg(F.min("trigger_no").alias("first"),
                                              F.max("trigger_no").alias("last"))
-    keys = (partial.groupBy(*PRODUCT_KEY)
-            .agg(F.min("bucket").alias("b0"), F.min("fs").alias("first_seq"))
-            .join(per_user, "user_id")
-            .withColumn("b0", F.greatest("b0", "first"))
-            .filter(F.col("b0") <= F.col("last")))
-    # One row per (key, trigger it is visible in): exactly the output size.
-    expanded = keys.select(
-        *PRODUCT_KEY, "first_seq",
-        F.explode(F.sequence(F.col("b0"), F.col("last"))).alias("t"),
-        F.lit(0).cast("bigint").alias("w"), F.lit(1).alias("kind"))
-    contributions = partial.select(
-        *PRODUCT_KEY, F.lit(None).cast("bigint").alias("first_seq"),
-        F.col("bucket").alias("t"), "w", F.lit(0).alias("kind"))
-    valued = (running_total(expanded.unionByName(contributions), PRODUCT_KEY, ["t", "kind"],
-                            "value", value="w")
-              .filter(F.col("kind") == 1))
-    per_product = valued.groupBy("user_id", "t", "product_id").agg(
-        F.max_by("value", "first_seq").alias("value"))
+    # One shuffle by (user, product) serves every window below: the key
+    # windows partition by (user, type, product), a finer grouping.
+    product = Window.partitionBy("user_id", "product_id")
+    key = Window.partitionBy("user_id", "product_id", "interaction_type")
+    by_bucket = key.orderBy("bucket")
+    keyed = (partial.repartition("user_id", "product_id")
+             .withColumn("first_seq", F.min("fs").over(key))
+             .withColumn("start", F.min("bucket").over(key)))
+    # A product's click and purchase keys: the one created later takes over
+    # from its first bucket on, so the earlier key's value stops before it.
+    takeover = F.max_by(F.struct("first_seq", "start"), "first_seq").over(product)
+    running = (keyed
+               .withColumn("_later", takeover)
+               .withColumn("value", F.sum("w").over(
+                   by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+               .withColumn("next_bucket", F.lead("bucket").over(by_bucket))
+               .join(per_user, "user_id"))
+    lo = F.greatest(F.col("bucket"), F.col("first"))
+    hi = F.least(F.coalesce(F.col("next_bucket") - 1, F.col("last")), F.col("last"),
+                 F.when(F.col("_later.first_seq") > F.col("first_seq"),
+                        F.col("_later.start") - 1).otherwise(F.col("last")))
+    per_product = (running.filter(lo <= hi)
+                   .select("user_id", "product_id", "value",
+                           F.explode(F.sequence(lo, hi)).alias("t")))
     maps = per_product.groupBy("user_id", F.col("t").alias("trigger_no")).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("product_id", "value"))))
         .alias("product_scores"))

@@ -270,3 +270,10 @@ def test_placeholder_prices_repeat(spark):
     assert a == b and a[2].price == 12.5 and not a[2].is_placeholder
     for r in a[:2]:
         assert r.is_placeholder and 10.0 <= r.price <= 100.0 and round(r.price, 2) == r.price
+
+
+def test_arrival_stamp_only_fills_missing_ts(spark):
+    df = events_df(spark, WALK[:2]).withColumn(
+        "ts", F.when(F.col("seq") == 1, F.lit(None)).otherwise(F.col("ts")).cast("timestamp_ntz"))
+    stamped = {r.seq: r.ts for r in ev.stamp_interactions(df, "2026-12-01 00:00:00").collect()}
+    assert stamped == {1: dt.datetime(2026, 12, 1), 2: T0 + dt.timedelta(minutes=2)}
