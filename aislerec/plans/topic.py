@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aislerec.operators import interactions as events_ops
 from aislerec.operators import triggers as trig
