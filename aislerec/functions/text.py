@@ -55,3 +55,10 @@ def asset_key(filename: Column | str) -> Column:
 def asset_lookup_key(name: Column | str) -> Column:
     """Product name as the image list writes it: every ``/`` becomes ``:``."""
     return F.translate(col_of(name), "/", ":")
+
+
+def utc_wall_time(instant: Column | str) -> Column:
+    """A TIMESTAMP (an instant) as naive UTC wall time, whatever the
+    session time zone is."""
+    local = col_of(instant).cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)

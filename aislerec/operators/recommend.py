@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislerec.functions.text import is_blank_or_null, parse_int64
+from aislerec.functions.text import is_blank_or_null, parse_int64, utc_wall_time
 from aislerec.functions.vectors import dot
 from aislerec.sources.schemas import RECOMMENDATION_LIST
 
@@ -424,7 +424,7 @@ def refresh_lag(store: DataFrame, latest: DataFrame) -> DataFrame:
     """Users whose stored list predates their latest accepted message."""
     stored = store.select("user_id", F.col("updated_at").alias("stored_at"))
     messages = latest.select("user_id",
-                             F.col("timestamp").cast("timestamp_ntz").alias("latest_message_at"))
+                             utc_wall_time("timestamp").alias("latest_message_at"))
     joined = stored.join(messages, "user_id", "full_outer")
     behind = (F.col("latest_message_at").isNotNull()
               & (F.col("stored_at").isNull() | (F.col("latest_message_at") > F.col("stored_at"))))
