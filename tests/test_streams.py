@@ -107,3 +107,20 @@ def test_registration_stream_numbers_across_batches(spark, scratch):
     assert out == {1: (10, None), 2: (None, "username_taken"), 3: (11, None),
                    4: (None, "username_taken"), 5: (12, None), 6: (None, "username_taken"),
                    7: (13, None)}
+
+
+def test_compacted_ledger_equals_batch(spark, scratch):
+    data = made_up_events(spark, 200)
+    state = events.EventStreamState(f"{scratch}/state")
+    cuts = [0, 40, 80, 120, 160, 200]
+    for batch_id, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
+        chunk = data.filter((F.col("seq") >= lo) & (F.col("seq") < hi))
+        events.process_event_batch(chunk, batch_id, state, compact_every=2)
+    weighted = ev.weight_interactions(data)
+    ledger = ev.interaction_ledger(weighted)
+    assert sorted_rows(events.read_ledger(spark, state), ev.LEDGER_COLUMNS) == sorted_rows(
+        ledger, ev.LEDGER_COLUMNS)
+    want = trig.trigger_product_scores(weighted, ledger)
+    got = {(r.user_id, r.trigger_no): r.product_scores
+           for r in events.read_triggers(spark, state).collect()}
+    assert got == {(r.user_id, r.trigger_no): r.product_scores for r in want.collect()}
