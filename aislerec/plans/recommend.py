@@ -19,6 +19,7 @@ from aislerec.operators import interactions as events_ops
 from aislerec.operators import recommend as ops
 from aislerec.operators import triggers as trig
 from aislerec.session import run_folder
+from aislerec.sources import models
 from aislerec.sources import store as versions
 from aislerec.sources.schemas import RECOMMENDATION_STORE
 from aislerec.sources.tables import read_table
@@ -33,6 +34,17 @@ class Model:
     dictionary: DataFrame
 
 
+def load_model(spark: SparkSession, model_root: str, version: str | None = None) -> Model:
+    """A saved ALS model version (default: the current one) as the factor
+    tables and dictionary the scoring jobs take."""
+    loaded = models.load_model(spark, model_root, version)
+    if loaded is None:
+        raise ValueError(f"no model version under {model_root}")
+    als_model, dictionary = loaded
+    return Model(user_factors=als_model.userFactors, item_factors=als_model.itemFactors,
+                 dictionary=dictionary)
+
+
 @dataclass
 class Recommendations:
     routes: DataFrame
