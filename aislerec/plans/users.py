@@ -61,20 +61,24 @@ def _read_log(spark: SparkSession, folder: str, before_batch: int) -> DataFrame
 
 
 def register_batch(spark: SparkSession, requests: DataFrame, accounts: DataFrame,
-                   history: DataFrame, sink: str, batch_id: int) -> None:
+                   history: DataFrame, sink: str, batch_id: int,
+                   base_last_id: int | None = None) -> None:
     """Decide ``requests`` against the base accounts and everything earlier
-    batches appended, then write this batch's outcomes and new accounts."""
+    batches appended, then write this batch's outcomes and new accounts.
+
+    ``base_last_id`` is the largest id of ``accounts`` and ``history``; a
+    stream computes it once instead of scanning both every batch.
+    """
     prior_outcomes = _read_log(spark, f"{sink}/outcomes", batch_id)
     prior_appended = _read_log(spark, f"{sink}/appended", batch_id)
     pending = requests
     if prior_outcomes is not None:
         pending = pending.join(prior_outcomes.select("seq"), "seq", "left_anti")
     taken = accounts.select("username")
-    id_sources = [accounts, history]
+    last_id = ops.max_user_id(accounts, history) if base_last_id is None else base_last_id
     if prior_appended is not None:
         taken = taken.unionByName(prior_appended.select("username"))
-        id_sources.append(prior_appended)
-    last_id = ops.max_user_id(*id_sources)
+        last_id = max(last_id, ops.max_user_id(prior_appended))
     decided = ops.register(pending, taken.toDF("username"), last_id).persist()
     decided.select("seq", "username", "user_id", "reject_reason").write.mode("overwrite").parquet(
         f"{sink}/outcomes/batch={batch_id}")
