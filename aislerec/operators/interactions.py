@@ -203,3 +203,34 @@ def search_term_totals(weighted: DataFrame) -> DataFrame:
             .groupBy("search_query")
             .agg(F.count(F.lit(1)).alias("searches"), F.sum("weight").alias("weight"),
                  F.countDistinct("user_id").alias("shoppers")))
+
+
+def hot_key_report(weighted: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` shoppers, products and ledger keys with the most accepted
+    events, with their share of all accepted events.
+
+    Each list is a per-partition top-k merged on one task (at most k rows
+    per partition), so the report never sorts the whole table.
+    """
+    key_text = F.concat_ws("|", F.col("user_id"), F.col("interaction_type"),
+                           F.coalesce(F.col("product_id"), F.lit("")),
+                           F.coalesce(F.col("search_query"), F.lit("")))
+    dimensions = {
+        "shopper": F.col("user_id"),
+        "product": F.col("product_id"),
+        "ledger_key": key_text,
+    }
+    counted = None
+    for name, value in dimensions.items():
+        part = (weighted.select(value.alias("value")).filter(F.col("value").isNotNull())
+                .groupBy("value").agg(F.count(F.lit(1)).alias("events"))
+                .withColumn("dimension", F.lit(name)))
+        totals = part.groupBy("dimension").agg(F.sum("events").alias("all_events"))
+        top = part.orderBy(F.col("events").desc(), F.col("value").asc_nulls_last()).limit(k)
+        ranked = (top.join(F.broadcast(totals), "dimension")
+                  .withColumn("rank", F.row_number().over(
+                      Window.orderBy(F.col("events").desc(), F.col("value").asc_nulls_last()))
+                      .cast("int")))
+        counted = ranked if counted is None else counted.unionByName(ranked)
+    return counted.select("dimension", "rank", "value", "events",
+                          (F.col("events") / F.col("all_events")).alias("share"))

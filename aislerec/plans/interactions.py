@@ -121,3 +121,8 @@ def product_interest_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def search_term_totals(spark: SparkSession, root: str) -> DataFrame:
     return ops.search_term_totals(ops.weight_interactions(events(spark, root)))
+
+
+def hot_key_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Where accepted events concentrate: top shoppers, products and keys."""
+    return ops.hot_key_report(ops.weight_interactions(events(spark, root)), k)

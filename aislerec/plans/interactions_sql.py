@@ -171,3 +171,22 @@ SELECT seq, ts, user_id, interaction_type, product_id, search_query, CAST(NULL A
 FROM validated WHERE reject_reason IS NOT NULL"""
 
 STREAM_RECOMMENDATION_TRIGGERS_SQL = TRIGGER_PRODUCT_SCORES_SQL
+
+HOT_KEY_REPORT_SQL = "WITH " + _WEIGHTED + """,
+d AS (
+  SELECT 'shopper' AS dimension, user_id AS value FROM weighted
+  UNION ALL
+  SELECT 'product', product_id FROM weighted WHERE product_id IS NOT NULL
+  UNION ALL
+  SELECT 'ledger_key', concat_ws('|', user_id, interaction_type, coalesce(product_id, ''),
+                                 coalesce(search_query, '')) FROM weighted
+),
+c AS (SELECT dimension, value, count(*) AS events FROM d GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY events DESC, value) AS rank,
+         sum(events) OVER (PARTITION BY dimension) AS total
+  FROM c
+)
+SELECT dimension, CAST(rank AS INTEGER) AS rank, value, CAST(events AS BIGINT) AS events,
+  events / total AS share
+FROM r WHERE rank <= 20"""
