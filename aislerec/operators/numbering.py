@@ -7,7 +7,8 @@ rows.  ``running_total`` computes the same result without that bottleneck:
 
 1. Range-partition on (group, order).  The range boundaries are sampled from
    the data, so a hot group is split over several partitions, and every
-   partition holds a contiguous slice of the global order.
+   partition holds a contiguous slice of the global order.  Adaptive
+   execution sizes the partitions from the data.
 2. Sort each partition and scan it once with an Arrow-batched pandas function
    that keeps a per-group running total inside the partition.
 3. Checkpoint the scanned rows to the shared folder, so the partition
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislerec.session import ensure_checkpoint_dir, shuffle_partitions
+from aislerec.session import ensure_checkpoint_dir
 
 _GROUP = "_rt_group"
 _PID = "_rt_pid"
@@ -122,7 +123,6 @@ def running_total(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[C
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or max(shuffle_partitions(spark), 1)
     groups = list(group_cols)
     work = df
     if not groups:
@@ -136,7 +136,11 @@ def running_total(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[C
     # Range partitioning first samples its input in a separate job; caching
     # the input keeps that job from computing the upstream plan twice.
     work = work.persist()
-    ranged = work.repartitionByRange(parts, *orders).sortWithinPartitions(*orders)
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions from the data (merging only adjacent ranges), so partitions
+    # stay contiguous and ordered at any scale.
+    ranged = (work.repartitionByRange(num_partitions, *orders) if num_partitions
+              else work.repartitionByRange(*orders)).sortWithinPartitions(*orders)
     schema = T.StructType(ranged.schema.fields + [
         T.StructField(_PID, T.IntegerType(), False),
         T.StructField(_POS, T.LongType(), False),

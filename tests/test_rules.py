@@ -107,6 +107,8 @@ def test_numbering_splits_hot_group(spark):
     assert sums.exceptAll(want_sums).count() == 0
     everything = number_rows(df, [], [F.col("o").desc()], "k", num_partitions=7)
     assert sorted(r.k for r in everything.collect()) == list(range(1, 5001))
+    sized_by_data = number_rows(df, ["g"], ["o"], "k")
+    assert sized_by_data.exceptAll(want).count() == 0 and want.exceptAll(sized_by_data).count() == 0
 
 
 @pytest.mark.parametrize("count,page,positions,total", [
