@@ -49,6 +49,12 @@ def load_model(spark: SparkSession, model_root: str, version: str | None = None)
 class Recommendations:
     routes: DataFrame
     routed: DataFrame
+    cached: tuple = ()
+
+    def release(self) -> None:
+        """Drop the cached intermediates once the results are written."""
+        for frame in self.cached:
+            frame.unpersist()
 
 
 @dataclass
@@ -126,7 +132,7 @@ def recommend(spark: SparkSession, root: str, trigger_scores: DataFrame, model:
     proxy_recs = ops.proxy_recommendations(proxy_requests, interacted, model.user_factors,
                                            model.item_factors, serving.popular, serving.names, n)
     routed = ops.routed_recommendations(routes, model_recs, proxy_recs, serving.popular, n)
-    return Recommendations(routes=routes, routed=routed)
+    return Recommendations(routes=routes, routed=routed, cached=(requests, routes))
 
 
 def latest_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -168,6 +174,8 @@ def refresh_store(spark: SparkSession, root: str, model: Model, store_root: str
     seq = versions.next_seq(spark, store_root)
     versions.write_version(ops.upsert_lists(base, updates), store_root,
                            versions.new_version_name(), seq)
+    recs.release()
+    requests.unpersist()
     return versions.read_current(spark, store_root, schema=RECOMMENDATION_STORE).select(
         "user_id", "recommendations")
 
