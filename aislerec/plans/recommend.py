@@ -124,7 +124,11 @@ def recommend(spark: SparkSession, root: str, trigger_scores: DataFrame, model:
     serving = serving or prepare_serving(spark, root, model, n)
     requests = ops.parse_requests(trigger_scores).persist()
     routes = ops.route_requests(requests, serving.known_users, model.user_factors).persist()
-    interacted = ops.interacted_items(trigger_scores, model.dictionary)
+    # Only model and proxy requests read their interacted items.
+    scored = routes.filter(F.col("route") != ops.POPULAR).select(
+        F.col("raw_user_id").alias("user_id"), "trigger_no")
+    interacted = ops.interacted_items(
+        trigger_scores.join(scored, ["user_id", "trigger_no"], "left_semi"), model.dictionary)
     top = ops.model_top_items(routes.filter(F.col("route") == ops.MODEL), model.user_factors,
                               model.item_factors, n, blocks=serving.blocks)
     model_recs = ops.model_route_recommendations(routes, top, interacted, serving.names, n)
