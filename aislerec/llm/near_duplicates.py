@@ -12,9 +12,10 @@
    0.75 similar share no bucket with a chance of 2 in a million.
 4. Within a bucket each class first names two earlier classes, and the most
    often named ones are compared.  That joins nearly all of a dense group with
-   a few comparisons a class.  Then every pair whose ends share a bucket but
-   not a component is held against its sketches, and pairs that can still be
-   similar enough are compared too.  Comparisons always use the full sets.
+   a few comparisons a class.  Then every pair that shares a bucket but not a
+   component is held against its sketches, in blocks of a bounded size, and
+   those that can be similar enough are compared too.
+   Comparisons always use the full sets.
 """
 
 from __future__ import annotations
@@ -155,23 +156,47 @@ def _name_earlier(batches):
         yield pa.record_batch({"a": a, "b": b})
 
 
-def _compare_blocks(least: float):
-    """Rows (block, side, node, component, sketch, bucket_no), sorted by block,
-    to the pairs of different components whose sketches agree enough."""
-    def pairs(frame):
-        sketch = np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(len(frame), COORDINATES)
-        node, component, side = (frame[c].to_numpy() for c in ("node", "component", "side"))
+def _compare_blocks(threshold: float):
+    """Rows (block, side, band, node, component, sketch, shingles), sorted by
+    block, to links between different components.
+
+    Sketches tell which pairs can be similar enough, and full sets which are.
+    A pair counts in the first band that it shares a bucket in.  One link to a
+    component is enough for a node.
+    """
+    def links(frame):
+        component, node, side = (frame[c].to_numpy() for c in ("component", "node", "side"))
         names, number, count = np.unique(component, return_inverse=True, return_counts=True)
-        # pairs within the largest component need no look
-        asking = np.flatnonzero(number != np.argmax(count)) if len(names) > 1 else []
-        for i in asking:
-            other = (component != component[i]) & ((number == np.argmax(count)) | (node < node[i]))
+        if len(names) < 2:
+            return
+        sketch = np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(len(frame), COORDINATES)
+        sets = frame["shingles"].to_numpy()
+        size = np.array([len(x) for x in sets])
+        # The largest component's members are only asked about, and need not ask
+        largest = number == np.argmax(count)
+        earlier = frame["band"].iloc[0] * BAND_ROWS
+        for i in np.flatnonzero(~largest):
+            other = (component != component[i]) & (largest | (node < node[i]))
             if side.max() > 0:
                 other &= side != side[i]
             other = np.flatnonzero(other)
-            share = (sketch[other] == sketch[i]).mean(axis=1)
-            for j in other[share >= least]:
-                yield max(node[i], node[j]), min(node[i], node[j])
+            same = sketch[other] == sketch[i]
+            near = same.mean(axis=1) >= threshold - MARGIN
+            if earlier:
+                near &= ~same[:, :earlier].reshape(len(other), -1, BAND_ROWS).all(axis=2).any(axis=1)
+            other = other[near]
+            if not len(other):
+                continue
+            own, flat = np.sort(sets[i]), np.concatenate(sets[other])
+            at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+            both = np.add.reduceat((own[at] == flat).astype(np.int64), np.cumsum(size[other]) - size[other])
+            other = other[both >= threshold * (size[i] + size[other] - both)]
+            _, one_each = np.unique(component[other], return_index=True)
+            for j in other[one_each]:
+                yield node[i], node[j]
+
+    def table(found):
+        return pa.record_batch(dict(zip("ab", np.array(found, np.int64).reshape(-1, 2).T)))
 
     def run(batches):
         import pandas as pd
@@ -180,19 +205,12 @@ def _compare_blocks(least: float):
         for batch in batches:
             frame = batch.to_pandas()
             rest = frame if rest is None else pd.concat([rest, frame])
-            if rest.empty:
-                continue
             block = rest["block"].to_numpy()
-            edges = np.flatnonzero(block[1:] != block[:-1]) + 1
-            found = []
-            for start, end in zip(np.concatenate([[0], edges[:-1]]) if len(edges) else [], edges):
-                found.extend(pairs(rest.iloc[start:end]))
-            rest = rest.iloc[edges[-1]:] if len(edges) else rest
-            if found:
-                yield pa.record_batch(dict(zip("ab", np.array(found, np.int64).T)))
-        if rest is not None and not rest.empty:
-            found = np.array(list(pairs(rest)), np.int64).reshape(-1, 2)
-            yield pa.record_batch({"a": found[:, 0], "b": found[:, 1]})
+            edges = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1)]
+            yield table([link for start, end in zip(edges, edges[1:]) for link in links(rest.iloc[start:end])])
+            rest = rest.iloc[edges[-1]:]
+        if rest is not None and len(rest):
+            yield table(list(links(rest)))
     return run
 
 
@@ -245,29 +263,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     likely = shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"),
                                      F.min_by("b", F.struct(-F.col("count"), "b")).alias("c"))
     likely = likely.select("a", F.explode(F.array_distinct(F.array("b", "c"))).alias("b"))
-    links = work.keep(confirmed(likely))
-    found = connected_components(links, work)
-
-    # What the first comparisons left apart, bucket by bucket
-    placed = (in_buckets.join(members, "node").join(found, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    placed = work.keep(placed.select("bucket", "node", "component"))
-    apart = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+    found = connected_components(work.keep(confirmed(likely)), work)
+    names = work.keep(members.join(found, "node", "left")
+                      .select("node", F.coalesce("component", "node").alias("component")))
+
+    # Pairs that share a bucket but not a component
+    placed = (classes.select("node", "sketch", F.posexplode("buckets").alias("band", "bucket"))
+              .join(names, "node"))
+    split = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"),
                                           F.max("component").alias("high"))
              .where("low < high").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    blocks = (placed.join(apart, "bucket")
+    own, other = F.col("own"), F.col("other")
+    blocks = (placed.join(split, "bucket")
               .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("node", "component",
-                      F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
-                      F.when(F.col("own") == F.col("other"), 0)
-                      .when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side")))
-    rest = (blocks.join(classes.select("node", "sketch"), "node")
-            .select("block", "side", "node", "component", "sketch")
-            .repartition("block").sortWithinPartitions("block")
-            .mapInArrow(_compare_blocks(threshold - MARGIN), "a bigint, b bigint").distinct())
-    links = work.keep(links.union(confirmed(rest)))
-    found = connected_components(links, work)
+              .select(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("block"),
+                      F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
+                      "band", "node", "component", "sketch"))
+    links = (blocks.join(sets, "node")
+             .select("block", "side", "band", "node", "component", "sketch", "shingles")
+             .repartition("block").sortWithinPartitions("block")
+             .mapInArrow(_compare_blocks(threshold), "a bigint, b bigint"))
+    name_of = lambda end: names.select(F.col("node").alias(end), F.col("component").alias(f"{end}_name"))
+    edges = work.keep(links.join(name_of("a"), "a").join(name_of("b"), "b").select(
+        F.col("a_name").alias("a"), F.col("b_name").alias("b")).distinct())
+    merged = connected_components(edges, work).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    found = work.keep(names.join(merged, "component", "left")
+                      .select("node", F.coalesce("into", "component").alias("component")))
 
     named = classes.select("node", "set_key", "id").join(found, "node", "left")
     least = (named.where("component is not null").groupBy("component")
