@@ -156,61 +156,86 @@ def _name_earlier(batches):
         yield pa.record_batch({"a": a, "b": b})
 
 
-def _compare_blocks(threshold: float):
-    """Rows (block, side, band, node, component, sketch, shingles), sorted by
-    block, to links between different components.
+def _possible_pairs(frame, threshold: float):
+    """Rows of one block to (row, rows of other components that may be similar).
 
-    Sketches tell which pairs can be similar enough, and full sets which are.
-    A pair counts in the first band that it shares a bucket in.  One link to a
-    component is enough for a node.
+    A pair counts in the first band that it shares a bucket in.
+    """
+    component, node, side = (frame[c].to_numpy() for c in ("component", "node", "side"))
+    names, number, count = np.unique(component, return_inverse=True, return_counts=True)
+    if len(names) < 2:
+        return
+    sketch = np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(len(frame), COORDINATES)
+    # The largest component's members are only asked about, and need not ask
+    largest = number == np.argmax(count)
+    earlier = frame["band"].iloc[0] * BAND_ROWS
+    for i in np.flatnonzero(~largest):
+        other = (component != component[i]) & (largest | (node < node[i]))
+        if side.max() > 0:
+            other &= side != side[i]
+        other = np.flatnonzero(other)
+        same = sketch[other] == sketch[i]
+        near = same.mean(axis=1) >= threshold - MARGIN
+        if earlier:
+            near &= ~same[:, :earlier].reshape(len(other), -1, BAND_ROWS).all(axis=2).any(axis=1)
+        if near.any():
+            yield i, other[near]
+
+
+def _by_block(batches, use):
+    """``use`` of all rows of each block, from batches that are sorted by block."""
+    import pandas as pd
+
+    rest = None
+    for batch in batches:
+        frame = batch.to_pandas()
+        rest = frame if rest is None else pd.concat([rest, frame])
+        block = rest["block"].to_numpy()
+        edges = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1)]
+        for start, end in zip(edges, edges[1:]):
+            yield use(rest.iloc[start:end])
+        rest = rest.iloc[edges[-1]:]
+    if rest is not None and len(rest):
+        yield use(rest)
+
+
+def _worth_comparing(threshold: float):
+    """Of each block the rows that some other row may be linked to."""
+    def involved(frame):
+        rows = np.zeros(len(frame), bool)
+        for i, others in _possible_pairs(frame, threshold):
+            rows[i] = rows[others] = True
+        return frame[rows]
+
+    def run(batches):
+        for frame in _by_block(batches, involved):
+            if len(frame):
+                yield pa.RecordBatch.from_pandas(frame, preserve_index=False)
+    return run
+
+
+def _links(threshold: float):
+    """Rows of blocks with ``shingles`` to links between different components.
+
+    One link to a component is enough for a node.
     """
     def links(frame):
-        component, node, side = (frame[c].to_numpy() for c in ("component", "node", "side"))
-        names, number, count = np.unique(component, return_inverse=True, return_counts=True)
-        if len(names) < 2:
-            return
-        sketch = np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(len(frame), COORDINATES)
-        sets = frame["shingles"].to_numpy()
+        found = []
+        component, node, sets = (frame[c].to_numpy() for c in ("component", "node", "shingles"))
         size = np.array([len(x) for x in sets])
-        # The largest component's members are only asked about, and need not ask
-        largest = number == np.argmax(count)
-        earlier = frame["band"].iloc[0] * BAND_ROWS
-        for i in np.flatnonzero(~largest):
-            other = (component != component[i]) & (largest | (node < node[i]))
-            if side.max() > 0:
-                other &= side != side[i]
-            other = np.flatnonzero(other)
-            same = sketch[other] == sketch[i]
-            near = same.mean(axis=1) >= threshold - MARGIN
-            if earlier:
-                near &= ~same[:, :earlier].reshape(len(other), -1, BAND_ROWS).all(axis=2).any(axis=1)
-            other = other[near]
-            if not len(other):
-                continue
+        for i, other in _possible_pairs(frame, threshold):
             own, flat = np.sort(sets[i]), np.concatenate(sets[other])
             at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
             both = np.add.reduceat((own[at] == flat).astype(np.int64), np.cumsum(size[other]) - size[other])
             other = other[both >= threshold * (size[i] + size[other] - both)]
             _, one_each = np.unique(component[other], return_index=True)
-            for j in other[one_each]:
-                yield node[i], node[j]
-
-    def table(found):
-        return pa.record_batch(dict(zip("ab", np.array(found, np.int64).reshape(-1, 2).T)))
+            found += [(node[i], node[j]) for j in other[one_each]]
+        return found
 
     def run(batches):
-        import pandas as pd
-
-        rest = None
-        for batch in batches:
-            frame = batch.to_pandas()
-            rest = frame if rest is None else pd.concat([rest, frame])
-            block = rest["block"].to_numpy()
-            edges = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1)]
-            yield table([link for start, end in zip(edges, edges[1:]) for link in links(rest.iloc[start:end])])
-            rest = rest.iloc[edges[-1]:]
-        if rest is not None and len(rest):
-            yield table(list(links(rest)))
+        for found in _by_block(batches, links):
+            if found:
+                yield pa.record_batch(dict(zip("ab", np.array(found, np.int64).T)))
     return run
 
 
@@ -239,6 +264,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = work.keep(described.where("size > 0").groupBy("set_key").agg(
         F.min("id").alias("id"), F.first("size").alias("size"), F.first("buckets").alias("buckets"),
         F.first("sketch").alias("sketch")).withColumn("node", F.monotonically_increasing_id()))
+    rows = work.keep(described.select("id", "size", "set_key"))
+    work.drop(described)
 
     in_buckets = classes.select("node", F.explode("buckets").alias("bucket"))
     shared = work.keep(in_buckets.repartition("bucket").sortWithinPartitions("bucket", "node")
@@ -280,10 +307,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .select(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("block"),
                       F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
                       "band", "node", "component", "sketch"))
-    links = (blocks.join(sets, "node")
-             .select("block", "side", "band", "node", "component", "sketch", "shingles")
+    columns = ["block", "side", "band", "node", "component", "sketch"]
+    worth = blocks.repartition("block").sortWithinPartitions("block").select(columns).mapInArrow(
+        _worth_comparing(threshold), "block bigint, side int, band int, node bigint, component bigint, sketch binary")
+    links = (work.keep(worth).join(sets, "node").select(*columns, "shingles")
              .repartition("block").sortWithinPartitions("block")
-             .mapInArrow(_compare_blocks(threshold), "a bigint, b bigint"))
+             .mapInArrow(_links(threshold), "a bigint, b bigint"))
     name_of = lambda end: names.select(F.col("node").alias(end), F.col("component").alias(f"{end}_name"))
     edges = work.keep(links.join(name_of("a"), "a").join(name_of("b"), "b").select(
         F.col("a_name").alias("a"), F.col("b_name").alias("b")).distinct())
@@ -291,12 +320,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = work.keep(names.join(merged, "component", "left")
                       .select("node", F.coalesce("into", "component").alias("component")))
 
+    work.drop(sets)
+
     named = classes.select("node", "set_key", "id").join(found, "node", "left")
     least = (named.where("component is not null").groupBy("component")
              .agg(F.min("id").alias("component_id")))
     named = (named.join(least, "component", "left")
              .select("set_key", F.coalesce("component_id", "id").alias("component_id")))
-    result = described.select("id", "size", "set_key").join(named, "set_key", "left")
+    result = rows.join(named, "set_key", "left")
     component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id"))
     return result.select("id", F.col("size").alias("n_shingles"), component.alias("component_id"),
                          component.eqNullSafe(F.col("id")).alias("kept"))
