@@ -212,25 +212,21 @@ def hot_key_report(weighted: DataFrame, k: int = 20) -> DataFrame:
     Each list is a per-partition top-k merged on one task (at most k rows
     per partition), so the report never sorts the whole table.
     """
-    key_text = F.concat_ws("|", F.col("user_id"), F.col("interaction_type"),
-                           F.coalesce(F.col("product_id"), F.lit("")),
-                           F.coalesce(F.col("search_query"), F.lit("")))
-    dimensions = {
-        "shopper": F.col("user_id"),
-        "product": F.col("product_id"),
-        "ledger_key": key_text,
-    }
+    ledger_key = ["user_id", "interaction_type", "product_id", "search_query"]
+    dimensions = {"shopper": ["user_id"], "product": ["product_id"], "ledger_key": ledger_key}
+    total = weighted.agg(F.count("*").alias("all_events")).withColumn(
+        "dimension", F.explode(F.array(*map(F.lit, dimensions))))
+    order = [F.col("events").desc(), F.col("value").asc_nulls_last(),
+             *[F.col(c).asc_nulls_last() for c in ledger_key]]
     counted = None
-    for name, value in dimensions.items():
-        part = (weighted.select(value.alias("value")).filter(F.col("value").isNotNull())
-                .groupBy("value").agg(F.count(F.lit(1)).alias("events"))
-                .withColumn("dimension", F.lit(name)))
-        totals = part.groupBy("dimension").agg(F.sum("events").alias("all_events"))
-        top = part.orderBy(F.col("events").desc(), F.col("value").asc_nulls_last()).limit(k)
-        ranked = (top.join(F.broadcast(totals), "dimension")
-                  .withColumn("rank", F.row_number().over(
-                      Window.orderBy(F.col("events").desc(), F.col("value").asc_nulls_last()))
-                      .cast("int")))
+    for name, columns in dimensions.items():
+        value = F.concat_ws("|", *[F.coalesce(c, F.lit("")) for c in columns])
+        keys = weighted if len(columns) > 1 else weighted.filter(F.col(columns[0]).isNotNull())
+        part = keys.groupBy(*columns).agg(F.count("*").alias("events")).select(
+            F.lit(name).alias("dimension"), value.alias("value"), "events",
+            *[F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in ledger_key])
+        ranked = part.orderBy(*order).limit(k).withColumn(
+            "rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
         counted = ranked if counted is None else counted.unionByName(ranked)
-    return counted.select("dimension", "rank", "value", "events",
-                          (F.col("events") / F.col("all_events")).alias("share"))
+    return counted.join(F.broadcast(total), "dimension").select(
+        "dimension", "rank", "value", "events", (F.col("events") / F.col("all_events")).alias("share"))

@@ -174,19 +174,19 @@ STREAM_RECOMMENDATION_TRIGGERS_SQL = TRIGGER_PRODUCT_SCORES_SQL
 
 HOT_KEY_REPORT_SQL = "WITH " + _WEIGHTED + """,
 d AS (
-  SELECT 'shopper' AS dimension, user_id AS value FROM weighted
+  SELECT 'shopper' AS dimension, user_id AS value, NULL AS a, NULL AS b, NULL AS c, NULL AS d FROM weighted
   UNION ALL
-  SELECT 'product', product_id FROM weighted WHERE product_id IS NOT NULL
+  SELECT 'product', product_id, NULL, NULL, NULL, NULL FROM weighted WHERE product_id IS NOT NULL
   UNION ALL
   SELECT 'ledger_key', concat_ws('|', user_id, interaction_type, coalesce(product_id, ''),
-                                 coalesce(search_query, '')) FROM weighted
+                                 coalesce(search_query, '')),
+         user_id, interaction_type, product_id, search_query FROM weighted
 ),
-c AS (SELECT dimension, value, count(*) AS events FROM d GROUP BY ALL),
+c AS (SELECT dimension, value, a, b, c, d, count(*) AS events FROM d GROUP BY ALL),
 r AS (
-  SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY events DESC, value) AS rank,
-         sum(events) OVER (PARTITION BY dimension) AS total
+  SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY events DESC, value, a, b, c, d) AS rank
   FROM c
 )
 SELECT dimension, CAST(rank AS INTEGER) AS rank, value, CAST(events AS BIGINT) AS events,
-  events / total AS share
+  events / (SELECT count(*) FROM weighted) AS share
 FROM r WHERE rank <= 20"""

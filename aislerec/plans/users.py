@@ -60,6 +60,16 @@ def _read_log(spark: SparkSession, folder: str, before_batch: int) -> DataFrame
     return log.filter(F.col("batch") < before_batch).drop("batch")
 
 
+def next_batch(spark: SparkSession, sink: str) -> int:
+    """The number after the last batch that ``sink`` holds."""
+    try:
+        log = spark.read.option("basePath", f"{sink}/outcomes").parquet(f"{sink}/outcomes")
+    except AnalysisException:
+        return 0
+    last = log.agg(F.max("batch")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def register_batch(spark: SparkSession, requests: DataFrame, accounts: DataFrame,
                    history: DataFrame, sink: str, batch_id: int,
                    base_last_id: int | None = None) -> None:
@@ -103,10 +113,14 @@ def accounts_with_appended(spark: SparkSession, root: str, sink: str) -> DataFra
 
 
 def register_users(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
-    """Registration job over all sign-up requests; returns every outcome."""
+    """Registration job over all sign-up requests; returns every outcome.
+
+    A run on a sink that earlier runs wrote to appends to it: their requests
+    stay decided, and their names and ids stay taken.
+    """
     sink = sink or run_folder(spark, "register_users")
     register_batch(spark, signups(spark, root), read_table(spark, root, "accounts"),
-                   read_table(spark, root, "catalog_ratings"), sink, 0)
+                   read_table(spark, root, "catalog_ratings"), sink, next_batch(spark, sink))
     return read_outcomes(spark, sink)
 
 

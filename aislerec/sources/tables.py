@@ -43,13 +43,15 @@ def stream_table(spark: SparkSession, root: str, name: str,
 
 def stream_folder(spark: SparkSession, folder: str, name: str,
                   max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Read a folder of Parquet parts that all carry table ``name``'s schema.
+    """Read a folder of Parquet parts that all carry table ``name``'s schema,
+    in subfolders too.
 
     Parts are taken in the order the file source lists them (modification
     time), ``max_files_per_trigger`` at a time, which lets a producer feed
     the table in arrival order.
     """
-    reader = spark.readStream.format("parquet").schema(TABLE_SCHEMAS[name])
+    reader = (spark.readStream.format("parquet").schema(TABLE_SCHEMAS[name])
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
@@ -66,7 +68,7 @@ def read_topic_stream(spark: SparkSession, fmt: str = "kafka", path: str | None
     """
     reader = spark.readStream.format(fmt)
     if fmt != "kafka":
-        reader = reader.schema(TRIGGER_MESSAGES)
+        reader = reader.schema(TRIGGER_MESSAGES).option("recursiveFileLookup", "true")
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(path) if path else reader.load()

@@ -239,7 +239,10 @@ def test_decode_rules(spark):
     values = ['{"user_id": "12", "product_scores": {"A": 5}}', '{"user_id": 12, "product_scores": {}}',
               '{"user_id": " 7 ", "product_scores": {"null": 2}}', '<html>gateway timeout</html>',
               '{"user_id": "1", "product_scores": {"A": 5.5}}', '{"user_id": "1"}',
-              '{"user_id": "guest-1", "product_scores": {}}', '{"user_id": "1", "product_scores": null}']
+              '{"user_id": "guest-1", "product_scores": {}}', '{"user_id": "1", "product_scores": null}',
+              '{"user_id": "1", "product_scores": "{\\"A\\": 5}"}', '{"user_id": "1", "product_scores": {"A": null}}',
+              '{"user_id": "1", "product_scores": {"A": 5}} x', '{"user_id": "1", "product_scores": {"A": 5}}] x',
+              "{'user_id': '1', 'product_scores': {'A': 5}}", '"{\\"user_id\\": 1}"', '{"user_id": "12\\n", "product_scores": {}}']
     rows = [(None, v.encode(), "t", 0, i, T0, 0) for i, v in enumerate(values)]
     rows.append(rows[0])
     records = spark.createDataFrame(
@@ -250,7 +253,7 @@ def test_decode_rules(spark):
     assert decoded == {0: (12, {"A": 5}, None), 1: (12, {}, None), 2: (7, {"null": 2}, None),
                        3: (None, None, "malformed"), 4: (None, None, "malformed"),
                        5: (None, None, "missing_fields"), 6: (None, None, "invalid_user"),
-                       7: (None, None, "malformed")}
+                       **{i: (None, None, "malformed") for i in range(7, 14)}, 14: (None, None, "invalid_user")}
 
 
 def test_encoded_messages_round_trip(spark):
@@ -279,3 +282,16 @@ def test_arrival_stamp_only_fills_missing_ts(spark):
         "ts", F.when(F.col("seq") == 1, F.lit(None)).otherwise(F.col("ts")).cast("timestamp_ntz"))
     stamped = {r.seq: r.ts for r in ev.stamp_interactions(df, "2026-12-01 00:00:00").collect()}
     assert stamped == {1: dt.datetime(2026, 12, 1), 2: T0 + dt.timedelta(minutes=2)}
+
+
+def test_hot_keys_keep_null_and_empty_apart(spark):
+    from aislerec.operators.interactions import hot_key_report
+
+    rows = [("1", "click", None, None), ("1", "click", "", None), ("1", "click", "A", None), ("2", "search", None, "q")]
+    weighted = spark.createDataFrame(
+        rows, "user_id string, interaction_type string, product_id string, search_query string")
+    got = {(r.dimension, r.rank): (r.value, r.events, r.share) for r in hot_key_report(weighted).collect()}
+    assert got == {("shopper", 1): ("1", 3, 0.75), ("shopper", 2): ("2", 1, 0.25),
+                   ("product", 1): ("", 1, 0.25), ("product", 2): ("A", 1, 0.25),
+                   ("ledger_key", 1): ("1|click|A|", 1, 0.25), ("ledger_key", 2): ("1|click||", 1, 0.25),
+                   ("ledger_key", 3): ("1|click||", 1, 0.25), ("ledger_key", 4): ("2|search||q", 1, 0.25)}

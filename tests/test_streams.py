@@ -80,7 +80,11 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     events.process_event_batch(first, 0, state)
     events.process_event_batch(second, 1, state)
     before = sorted_rows(events.read_triggers(spark, state), ["user_id", "trigger_no"])
+    sent = lambda: sorted_rows(spark.read.option("recursiveFileLookup", "true").parquet(state.topic),
+                               ["partition", "offset", "timestamp"])
+    messages = sent()
     events.process_event_batch(second, 1, state)
+    assert messages and sent() == messages
     assert sorted_rows(events.read_triggers(spark, state), ["user_id", "trigger_no"]) == before
     ledger = ev.interaction_ledger(ev.weight_interactions(data))
     assert sorted_rows(events.read_ledger(spark, state), ev.LEDGER_COLUMNS) == sorted_rows(
@@ -124,3 +128,25 @@ def test_compacted_ledger_equals_batch(spark, scratch):
     got = {(r.user_id, r.trigger_no): r.product_scores
            for r in events.read_triggers(spark, state).collect()}
     assert got == {(r.user_id, r.trigger_no): r.product_scores for r in want.collect()}
+
+
+def test_late_fifth_key_fires_its_trigger(spark, scratch):
+    rows = [(s, T0, "1", "click", f"EL{s}", None, 1.0) for s in (10, 20, 30, 40, 50)]
+    data = spark.createDataFrame(rows, INTERACTION_EVENTS)
+    state = events.EventStreamState(f"{scratch}/state")
+    events.process_event_batch(data.filter("seq != 40"), 0, state)
+    assert events.read_triggers(spark, state).count() == 0
+    events.process_event_batch(data.filter("seq = 40"), 1, state)
+    assert sorted_rows(events.read_triggers(spark, state), ["user_id", "trigger_no"]) == [("1", 1)]
+
+
+def test_second_registration_run_keeps_the_first(spark, scratch):
+    from aislerec.plans import users
+
+    accounts = spark.createDataFrame([(4, "ann", "a@x")], "user_id bigint, username string, email string")
+    history = spark.createDataFrame([(9,)], "user_id bigint")
+    for day, name in enumerate(["bob", "cy"]):
+        requests = spark.createDataFrame([(day, T0, name, f"{name}@x", True)], REGISTRATIONS)
+        users.register_batch(spark, requests, accounts, history, f"{scratch}/sink",
+                             users.next_batch(spark, f"{scratch}/sink"))
+    assert sorted_rows(users.read_outcomes(spark, f"{scratch}/sink"), ["username", "user_id"]) == [("bob", 10), ("cy", 11)]
