@@ -272,7 +272,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        .select("bucket", "node").mapInArrow(_name_earlier, "a bigint, b bigint")
                        .groupBy("a", "b").count())
     members = work.keep(shared.select(F.col("a").alias("node")).union(shared.select("b")).distinct())
-    wanted = classes.join(members, "node").select("node", "set_key", "id")
+    # Only members need their sketch and buckets again
+    sketched = work.keep(classes.join(members, "node").select("node", "sketch", "buckets"))
+    keys = work.keep(classes.select("node", "set_key", "id"))
+    work.drop(classes)
+    wanted = keys.join(members, "node")
     # Rows with the id of a wanted class include its text
     sets = work.keep(
         texts.join(wanted.select("id").distinct(), texts["id"].eqNullSafe(wanted["id"]), "left_semi")
@@ -295,7 +299,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       .select("node", F.coalesce("component", "node").alias("component")))
 
     # Pairs that share a bucket but not a component
-    placed = (classes.select("node", "sketch", F.posexplode("buckets").alias("band", "bucket"))
+    placed = (sketched.select("node", "sketch", F.posexplode("buckets").alias("band", "bucket"))
               .join(names, "node"))
     split = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"),
                                           F.max("component").alias("high"))
@@ -320,9 +324,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = work.keep(names.join(merged, "component", "left")
                       .select("node", F.coalesce("into", "component").alias("component")))
 
-    work.drop(sets)
+    work.drop(sets, shared, sketched)
 
-    named = classes.select("node", "set_key", "id").join(found, "node", "left")
+    named = keys.join(found, "node", "left")
     least = (named.where("component is not null").groupBy("component")
              .agg(F.min("id").alias("component_id")))
     named = (named.join(least, "component", "left")
