@@ -143,15 +143,14 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as web archives, read them back and list the captures."""
     path = f"{run_folder(spark, 'web-archive')}/warc"
     web_archive.write_archive(_table(spark, root, "pages"), path)
-    captures = web_archive.assemble_captures(web_archive.read_records(spark, path))
+    # Reading has taken the digest of every payload, so only metadata moves on
+    records = web_archive.read_records(spark, path).withColumn(
+        "payload", F.when(F.col("kind") == "metadata", F.col("payload")))
+    captures = web_archive.assemble_captures(records)
     field = lambda name: F.regexp_extract(F.col("capture.metadata.payload").cast("string"), f"(?m)^{name}: (-?[0-9]+)", 1)
     number = lambda name: F.nullif(field(name), F.lit("")).cast("bigint")
-    rows = captures.select(
-        number("capture-id").alias("page_id"), number("payload-bytes").alias("payload_bytes"), "capture.response.name",
-        "capture.response.refers_to", F.col("capture.response.kind").alias("record_type"),
+    return captures.select(
+        number("capture-id").alias("page_id"), number("payload-bytes").alias("payload_bytes"),
         F.when(F.col("capture.response.kind") == "response", F.col("capture.response.payload_sha256"))
-        .otherwise(F.regexp_replace("capture.response.digest", "^sha256:", "")).alias("payload_digest"))
-    stored = rows.where("record_type = 'response'").select(
-        F.col("name").alias("refers_to"), F.col("page_id").alias("first_page"))
-    return rows.join(stored, "refers_to", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("first_page").alias("refers_to"))
+        .otherwise(F.regexp_replace("capture.response.digest", "^sha256:", "")).alias("payload_digest"),
+        F.col("capture.response.kind").alias("record_type"), number("refers-to-capture-id").alias("refers_to"))

@@ -8,6 +8,7 @@ Spark's own writers and readers move the files, so any storage works.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ LEAST_SHARED_BYTES = 100
 #: Records in one archive file at most; a file is read as a whole.
 RECORDS_PER_FILE = 3000
 END = "\r\n\r\n"
+GZIP = b"\x1f\x8b"
 
 
 def _record(kind: str, name: Column, headers: dict[str, Column], block: Column) -> Column:
@@ -31,7 +33,7 @@ def _record(kind: str, name: Column, headers: dict[str, Column], block: Column)
 
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                   payload_col: str = "html", date: str = "2026-01-01T00:00:00Z") -> None:
-    """Write each row as a capture into a new folder ``path``.
+    """Write each row as a capture into gzipped files in a new folder ``path``.
 
     Of equal payloads of ``LEAST_SHARED_BYTES`` or more, that with the smallest
     id is stored and the others are revisits of it.  Null payloads are empty.
@@ -43,13 +45,18 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     rows = pages.select(F.col(id_col).alias("id"), clean.alias("url"),
                         F.coalesce(payload_col, F.lit("")).alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("bytes", F.octet_length("payload"))
-    copy = F.row_number().over(Window.partitionBy("id", "url", "digest").orderBy(F.lit(0)))
-    name = lambda kind, *of: F.concat(F.lit("<urn:capture:"), F.md5(F.to_json(F.struct(*of))), F.lit(f":{kind}>"))
-    rows = rows.withColumn("name", name("response", "id", "url", "digest", copy.alias("copy")))
-    first = (rows.where((F.col("bytes") >= LEAST_SHARED_BYTES) & F.col("id").isNotNull()).groupBy("digest")
-             .agg(F.min("id").alias("first_id"), F.min_by("name", F.struct("id", "name")).alias("first_name")))
-    rows = rows.join(first, "digest", "left")
-    revisit = F.col("id") > F.col("first_id")
+    rows = rows.withColumn("key", F.md5(F.to_json(F.struct("id", "url", "digest"))))
+    name = lambda key, copy: F.concat(F.lit("<urn:capture:"), key, F.lit(":"), copy, F.lit(":response>"))
+
+    # Which capture refers to which is found without payloads, so that a
+    # payload moves once, by a key that only copies of its row share
+    shared = rows.where((F.col("bytes") >= LEAST_SHARED_BYTES) & F.col("id").isNotNull()).select("key", "id", "digest")
+    first = (shared.groupBy("digest").agg(F.min(F.struct("id", "key")).alias("first"), F.max("id").alias("last"))
+             .where("last > first.id").select("digest", "first"))
+    later = (shared.join(first, "digest").where("id > first.id").groupBy("key").agg(F.first("first").alias("first")))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
+    rows = rows.join(later, "key", "left").withColumn("name", name(F.col("key"), copy))
+    revisit = F.col("first").isNotNull()
 
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.col("bytes"), F.lit(END))
@@ -59,7 +66,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     response = _record("response", F.col("name"), common | digest | answer, F.concat(http, F.col("payload")))
     again = _record("revisit", F.col("name"), common | digest | answer | {
         "WARC-Profile": F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-        "WARC-Refers-To": F.col("first_name")}, http)
+        "WARC-Refers-To": name(F.col("first.key"), F.lit(1))}, http)
     beside = common | {"WARC-Concurrent-To": F.col("name")}
     request = _record("request", F.replace("name", F.lit(":response>"), F.lit(":request>")),
                       beside | {"Content-Type": F.lit("application/http; msgtype=request")},
@@ -67,14 +74,18 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     metadata = _record("metadata", F.replace("name", F.lit(":response>"), F.lit(":metadata>")),
                        beside | {"Content-Type": F.lit("application/warc-fields")},
                        F.concat_ws("\r\n", F.concat(F.lit("capture-id: "), F.col("id").cast("string")),
-                                   F.concat(F.lit("payload-bytes: "), F.col("bytes"))))
+                                   F.concat(F.lit("payload-bytes: "), F.col("bytes")),
+                                   F.concat(F.lit("refers-to-capture-id: "), F.col("first.id").cast("string"))))
     records = rows.select(F.explode(F.array(request, F.when(revisit, again).otherwise(response), metadata)).alias("value"))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    (records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE)
+     .option("compression", "gzip").text(path))
 
 
 def _parse(content: memoryview):
-    """(headers, block) of each record of an archive file."""
+    """(headers, block) of each record of an archive file, plain or gzipped."""
     content, at = bytes(content), 0
+    if content.startswith(GZIP):
+        content = gzip.decompress(content)
     while at < len(content):
         end = content.index(b"\r\n\r\n", at)
         version, *lines = content[at:end].decode().split("\r\n")
