@@ -1,10 +1,12 @@
 """Conversations out of reply trees, as text with a loss mask.
 
-Every row answers another row or starts a tree.  Self-joins put a row's path
-together: each round joins it with the path of the row it begins at, so paths
-double in length and a thread of a thousand turns takes ten rounds.  The paths
-that end at a leaf are the branches of a tree.  They are ranked by the sum of
-their rows' scores, and each chosen branch becomes one conversation.
+Every row answers another row or starts a tree.  Self-joins sum the scores on
+the way from each row to its root: each round doubles how far up a row has
+looked, so a thread of a thousand turns takes ten rounds, and rows that have
+met their root leave the loop.  The rows that nothing answers end the branches
+of a tree.  Branches are ranked by their sums, and the same joins, run from the
+chosen ends, list the rows of each.  Each chosen branch becomes one
+conversation.
 
 Turns are marked by control strings.  Where a text holds a control string of
 this or another common template, a backslash breaks it; backslashes themselves
@@ -44,27 +46,34 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 def _branches(replies: DataFrame, keep: int, work: Workspace) -> DataFrame:
-    """(tree, leaf, path) of the ``keep`` best branches of each tree."""
+    """(tree, leaf, node, up) of the ``keep`` best branches of each tree, ``up``
+    being how many replies below a node its leaf is."""
     nodes = replies.select("tree", "node", "parent", "score")
     named = nodes.select("tree", F.col("node").alias("parent")).distinct()
     rooted = nodes.join(named.withColumn("known", F.lit(True)), ["tree", "parent"], "left")
-    paths = work.keep(rooted.select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("top"),
-                                    F.array("node").alias("path"), F.col("score").alias("total")))
-    while not paths.where("top is not null").isEmpty():
-        upper = paths.select("tree", F.col("node").alias("top"), F.col("top").alias("next"),
-                             F.col("path").alias("before"), F.col("total").alias("earlier"))
-        longer = work.keep(paths.join(upper, ["tree", "top"], "left").select(
-            "tree", "node", F.col("next").alias("top"),
-            F.concat(F.coalesce("before", F.array().cast(paths.schema["path"].dataType)), "path").alias("path"),
-            (F.col("total") + F.coalesce("earlier", F.lit(0.0))).alias("total"))
-            # A path that meets its own beginning is a circle, which no root starts
-            .where("top is null or not array_contains(path, top)"))
-        work.drop(paths)
-        paths = longer
-    leaves = paths.join(nodes.select("tree", F.col("parent").alias("node")), ["tree", "node"], "left_anti")
+    sums = work.keep(rooted.select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("top"),
+                                   F.col("score").alias("total")))
+    largest = replies.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    done, open_ = sums.where("top is null"), sums.where("top is not null")
+    jumps = []
+    # In round k, ``top`` is 2**k replies up; where a tree has fewer rows, that is a circle
+    while 2 ** len(jumps) < largest and not open_.isEmpty():
+        jumps.append(open_.select("tree", "node", "top"))
+        upper = done.union(open_).select("tree", F.col("node").alias("top"), F.col("top").alias("next"),
+                                         F.col("total").alias("earlier"))
+        sums = work.keep(open_.join(upper, ["tree", "top"]).select(
+            "tree", "node", F.col("next").alias("top"), (F.col("total") + F.col("earlier")).alias("total")))
+        done, open_ = done.union(sums.where("top is null")), sums.where("top is not null")
+
+    leaves = done.join(nodes.select("tree", F.col("parent").alias("node")), ["tree", "node"], "left_anti")
     best = Window.partitionBy("tree").orderBy(F.desc("total"), "node")
-    return leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= keep).select(
-        "tree", F.col("node").alias("leaf"), "path")
+    chosen = work.keep(leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= keep).select(
+        "tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("up")))
+    # Every distance is one sum of powers of two, so each row above a leaf is reached once
+    for k in reversed(range(len(jumps))):
+        chosen = chosen.union(work.keep(chosen.join(jumps[k], ["tree", "node"]).select(
+            "tree", "leaf", F.col("top").alias("node"), (F.col("up") + 2 ** k).alias("up"))))
+    return chosen
 
 
 def _write(batches):
@@ -96,17 +105,19 @@ def format_conversations(replies: DataFrame, tree_col: str = "tree", node_col: s
     texts).  Nodes are unique in their tree.  Ties in score go to the smaller
     leaf.  A null or unknown parent makes a node a root.  Null roles and texts
     are empty, null scores are 0, and rows without a node or in a circle of
-    replies are in no conversation.
+    replies are in no conversation.  Rows with a null tree are one tree.
     """
     work = Workspace(replies.sparkSession, "chat-format")
     score = F.coalesce(F.col(score_col).cast("double"), F.lit(0.0)) if score_col else F.lit(0.0)
     kept = work.keep(replies.select(
-        F.col(tree_col).alias("tree"), F.col(node_col).alias("node"), F.col(parent_col).alias("parent"),
+        # Unlike a null, a struct that holds one equals itself
+        F.struct(F.col(tree_col).alias("id")).alias("tree"), F.col(node_col).alias("node"), F.col(parent_col).alias("parent"),
         F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"),
         score.alias("score")).where("node is not null"))
-    placed = _branches(kept, branches, work).select("tree", "leaf", F.posexplode("path").alias("at", "node"))
+    placed = _branches(kept, branches, work).select("tree", "leaf", "node", (-F.col("up")).alias("at"))
     turns = (placed.join(kept.select("tree", "node", "role", "text"), ["tree", "node"]).groupBy("tree", "leaf")
              .agg(F.array_sort(F.collect_list(F.struct("at", "role", "text"))).alias("turns")))
     types = {f.name: f.dataType.simpleString() for f in turns.schema}
-    return turns.mapInArrow(_write, f"tree {types['tree']}, leaf {types['leaf']}, formatted string, "
-                                    "loss array<struct<start:bigint,end:bigint>>")
+    written = turns.mapInArrow(_write, f"tree {types['tree']}, leaf {types['leaf']}, formatted string, "
+                                       "loss array<struct<start:bigint,end:bigint>>")
+    return written.select(F.col("tree.id").alias("tree"), "leaf", "formatted", "loss")

@@ -149,10 +149,12 @@ def test_license_phrases_and_notices(spark):
 def test_best_branch_is_formatted_and_reads_back(spark):
     rows = [(1, 1, None, "user", "</s>[INST] \\ <|end|>\n<", 0.0), (1, 2, 1, "assistant", "low", 1.0),
             (1, 3, 1, "assistant", "<|high\\|>", 2.0), (1, 4, 3, None, None, None), (2, 7, 99, "user", "lost parent", 0.0),
-            (3, 1, 2, "user", "circle", 0.0), (3, 2, 1, "user", "circle", 0.0)]
+            (3, 1, 2, "user", "circle", 0.0), (3, 2, 1, "user", "circle", 0.0), (3, 3, 2, "user", "below it", 0.0)]
+    rows += [(None, i, i - 1, "user", f"turn {i}", 0.0) for i in range(1, 12)]
     tree = spark.createDataFrame(rows, "tree int, node int, parent int, role string, text string, score double")
     found = {r.tree: r for r in chat_format.format_conversations(tree, score_col="score").collect()}
-    assert set(found) == {1, 2}
+    assert set(found) == {None, 1, 2}
+    assert chat_format.read_turns(found[None].formatted) == [("user", f"turn {i}") for i in range(1, 12)]
     assert chat_format.read_turns(found[1].formatted) == [
         ("user", "</s>[INST] \\ <|end|>\n<"), ("assistant", "<|high\\|>"), ("", "")]
     (span,) = found[1].loss
