@@ -163,12 +163,17 @@ def test_best_branch_is_formatted_and_reads_back(spark):
 
 def test_archive_round_trip(spark, scratch):
     page = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 9
-    rows = [(3, "http://a/", page), (1, None, page), (2, "http://b/\r\nx: y", "short"), (4, "u", None), (5, "u", "short")]
+    rows = [(3, "http://a/", page), (1, None, page), (2, "http://b/\r\nx: y", "short"), (4, "u", None), (5, "u", "short"),
+            (1, None, page)]
     web_archive.write_archive(spark.createDataFrame(rows, "page_id int, url string, html string"), f"{scratch}/warc")
     captures = web_archive.assemble_captures(web_archive.read_records(spark, f"{scratch}/warc")).collect()
     got = sorted((r.capture.response.kind, bytes(r.capture.response.payload).decode()) for r in captures)
-    assert got == sorted([("response", page), ("revisit", ""), ("response", "short"), ("response", ""), ("response", "short")])
+    assert got == sorted([("response", page), ("response", page), ("revisit", ""), ("response", "short"), ("response", ""), ("response", "short")])
     assert all(r.capture.request and r.capture.metadata for r in captures)
+    names = {r.capture.response.name: bytes(r.capture.metadata.payload).decode() for r in captures}
+    (again,) = [r.capture for r in captures if r.capture.response.kind == "revisit"]
+    assert len(names) == 6 and "capture-id: 1\r\n" in names[again.response.refers_to]
+    assert bytes(again.metadata.payload).decode().endswith("refers-to-capture-id: 1")
 
 
 def test_quality_scores_separate_held_out_texts(spark):
