@@ -243,15 +243,16 @@ def interacted_items(trigger_scores: DataFrame, dictionary: DataFrame) -> DataFr
 
 def _rank_candidates(candidates: DataFrame, names: DataFrame, n: int) -> DataFrame:
     """Keep named codes, first occurrence per request, best ``n`` by
-    (priority, order), numbered 1..n and named."""
-    named = candidates.join(names, "item_id_numeric", "left_semi")
-    first = named.groupBy("raw_user_id", "user_id", "trigger_no", "item_id_numeric").agg(
-        F.min(F.struct("priority", "ord")).alias("_k"))
+    (priority, order), numbered 1..n and named.
+
+    The ranking deals rows out anew after the join on the code, so the join
+    can split the popular codes that most lists share."""
+    first = candidates.groupBy("raw_user_id", "user_id", "trigger_no", "item_id_numeric").agg(
+        F.min(F.struct("priority", "ord")).alias("_k")).join(names, "item_id_numeric")
     order = Window.partitionBy(*REQUEST).orderBy(F.col("_k.priority"), F.col("_k.ord"))
-    ranked = (first.withColumn("rank", F.row_number().over(order).cast("int"))
-              .filter(F.col("rank") <= n))
-    return ranked.join(names, "item_id_numeric", "left").select(
-        "raw_user_id", "user_id", "trigger_no", "rank", "item_id_numeric", "name")
+    return (first.withColumn("rank", F.row_number().over(order).cast("int"))
+            .filter(F.col("rank") <= n)
+            .select("raw_user_id", "user_id", "trigger_no", "rank", "item_id_numeric", "name"))
 
 
 def model_route_recommendations(routes: DataFrame, top_items: DataFrame, interacted: DataFrame,

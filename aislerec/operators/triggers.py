@@ -120,7 +120,9 @@ def scores_at_points(bucketed: DataFrame, points: DataFrame) -> DataFrame:
                .withColumn("value", F.sum("w").over(
                    by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
                .withColumn("next_bucket", F.lead("bucket").over(by_bucket))
-               .join(per_user, "user_id"))
+               .join(per_user, "user_id")
+               # Spread one user's products again before they are expanded
+               .repartition("user_id", "product_id"))
     lo = F.greatest(F.col("bucket"), F.col("first"))
     hi = F.least(F.coalesce(F.col("next_bucket") - 1, F.col("last")), F.col("last"),
                  F.when(F.col("_later.first_seq") > F.col("first_seq"),
@@ -161,7 +163,9 @@ def scores_as_of(weighted: DataFrame, requests: DataFrame) -> DataFrame:
     """
     cut = (product_events(weighted)
            .join(requests.select("user_id", "trigger_seq"), "user_id")
-           .filter(F.col("seq") <= F.col("trigger_seq")))
+           .filter(F.col("seq") <= F.col("trigger_seq"))
+           .select(*PRODUCT_KEY, "seq", "weight")
+           .repartition("user_id", "product_id"))
     keys = cut.groupBy(*PRODUCT_KEY).agg(F.sum("weight").alias("value"),
                                          F.min("seq").alias("first_seq"))
     per_product = keys.groupBy("user_id", "product_id").agg(

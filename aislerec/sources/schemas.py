@@ -62,6 +62,11 @@ RECOMMENDATION_LIST = T.ArrayType(RECOMMENDATION, True)
 RECOMMENDATION_STORE = _struct(
     ("user_id", LONG), ("recommendations", RECOMMENDATION_LIST), ("updated_at", TS_NTZ))
 
+# Every list written to the store, by store version.
+RECOMMENDATION_WRITES = _struct(
+    ("version", LONG), ("user_id", LONG), ("recommendations", RECOMMENDATION_LIST),
+    ("written_at", TS_NTZ))
+
 PRODUCT_SCORES = T.MapType(STRING, LONG, True)
 
 # The JSON value of a trigger message.  user_id is read as text so that a
@@ -89,4 +94,5 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "trigger_messages": TRIGGER_MESSAGES,
     "interaction_profiles": INTERACTION_PROFILES,
     "recommendation_store": RECOMMENDATION_STORE,
+    "recommendation_writes": RECOMMENDATION_WRITES,
 }

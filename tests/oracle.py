@@ -11,7 +11,7 @@ import duckdb
 
 SHOP_TABLES = ["catalog_ratings", "interaction_events", "accounts", "registrations",
                "product_names", "image_assets", "trigger_messages", "interaction_profiles",
-               "recommendation_store"]
+               "recommendation_store", "recommendation_writes"]
 
 
 def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:
