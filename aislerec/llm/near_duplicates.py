@@ -117,15 +117,16 @@ def _describe(k: int):
     def run(batches):
         for batch in batches:
             for row, size, sums, text, hashes in _sets_of(batch, "text", k):
-                values = sketches(text, hashes, len(size))
-                bands = values.reshape(len(size), BANDS, BAND_ROWS)
+                # Buckets are keyed by what the sketch keeps, so that it tells which ones a pair shares
+                digests = mix(sketches(text, hashes, len(size))) >> np.uint64(56)
+                bands = digests.reshape(len(size), BANDS, BAND_ROWS)
                 keys = shingle_hash([np.ascontiguousarray(bands[:, :, i]) for i in range(BAND_ROWS)])
                 keys = mix(keys + np.arange(BANDS, dtype=np.uint64))
                 yield pa.record_batch({
                     "id": batch.column("id").slice(row, len(size)), "size": pa.array(size),
                     "set_key": _binary(sums),
                     "buckets": _lists(signed(keys.ravel()), np.full(len(size), BANDS)),
-                    "sketch": _binary((mix(values) >> np.uint64(56)).astype(np.uint8))})
+                    "sketch": _binary(digests.astype(np.uint8))})
     return run
 
 

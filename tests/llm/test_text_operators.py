@@ -7,13 +7,15 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aislerec.llm import byte_bpe, chat_format, license_scan, web_archive
 from aislerec.llm.decontamination import find_benchmark_passages
 from aislerec.llm.language_model import score_texts
-from aislerec.llm.near_duplicates import near_duplicates
+from aislerec.llm.near_duplicates import BAND_ROWS, BANDS, _describe, near_duplicates
 from aislerec.llm.quality_classifier import score_quality
 from aislerec.llm.quality_rules import apply_quality_rules, measures
 from aislerec.llm.repeated_text import remove_repeated_text
@@ -72,6 +74,16 @@ def test_near_duplicates_equal_all_pairs(spark, docs):
     assert near_duplicates(empty(spark)).count() == 0
 
 
+def test_sketches_that_agree_in_a_band_share_its_bucket():
+    base = words(200, 1)
+    near = [" ".join([*base[:i], "changed", *base[i + 1:]]) for i in range(200)]
+    (rows,) = _describe(5)([pa.record_batch({"id": range(200), "text": near})])
+    buckets = np.array(rows["buckets"].to_pylist())
+    bands = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, BANDS, BAND_ROWS)
+    for one in range(0, 200, 20):
+        assert ((bands == bands[one]).all(axis=2) == (buckets == buckets[one])).all()
+
+
 def test_repeated_text_equals_all_windows(spark, docs):
     rows = [(r.text or "").encode() for r in docs.collect()]
     seen = Counter(t[i:i + 200] for t in rows for i in range(len(t) - 199))
