@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 SAMPLE_ROWS = 400
+#: Bits for the place of a window that is packed with its hash.
+PLACE_BITS = 24
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -66,9 +68,10 @@ def _repeated_words(w: Column) -> Column:
     """Texts without equal windows, which are most, only pay for one hash set.
 
     In others windows are sorted by 40 bits of their hash above their place,
-    which leaves few to sort by the whole hash.  Places fit 16 million words.
+    which leaves few to sort by the whole hash.  Texts with more windows than
+    such places can number have all of them sorted by the whole hash.
     """
-    place_bits = 24
+    place_bits = PLACE_BITS
 
     def equal_neighbour(s: Column, value: Callable[[Column], Column]) -> Column:
         return F.filter(s, lambda x, i: (value(F.get(s, i + 1)) == value(x)) | (value(F.get(s, i - 1)) == value(x)))
@@ -81,6 +84,9 @@ def _repeated_words(w: Column) -> Column:
         at = F.transform(few, lambda x: x.bitwiseAND((1 << place_bits) - 1).cast("int"))
         return F.sort_array(F.transform(at, lambda i: F.struct(hash_at(i).alias("hash"), i.alias("at"))))
 
+    def every(h: Column) -> Column:
+        return F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
+
     def covered(at: Column) -> Column:
         new = F.transform(at, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - x, F.lit(3))))
         return F.aggregate(new, F.lit(0), lambda total, n: total + n)
@@ -91,7 +97,8 @@ def _repeated_words(w: Column) -> Column:
     twice = lambda s: F.sort_array(F.transform(equal_neighbour(s, lambda x: x["hash"]), lambda x: x["at"]))
     count = _let(F.transform(starts, hash_at), lambda h: F.when(
         F.size(F.array_distinct(h)) < F.size(h),
-        _let(pack(h), lambda p: _let(maybe(p), lambda s: _let(twice(s), covered)))))
+        _let(F.when(F.size(h) <= 1 << place_bits, _let(pack(h), maybe)).otherwise(every(h)),
+             lambda s: _let(twice(s), covered))))
     return F.coalesce(count, F.lit(0)).cast("bigint")
 
 

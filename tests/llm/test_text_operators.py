@@ -12,12 +12,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aislerec.llm import byte_bpe, chat_format, license_scan, web_archive
+from aislerec.llm import byte_bpe, chat_format, license_scan, quality_rules, web_archive
 from aislerec.llm.decontamination import find_benchmark_passages
 from aislerec.llm.language_model import score_texts
 from aislerec.llm.near_duplicates import BAND_ROWS, BANDS, _describe, near_duplicates
 from aislerec.llm.quality_classifier import score_quality
-from aislerec.llm.quality_rules import apply_quality_rules, measures
+from aislerec.llm.quality_rules import apply_quality_rules, measures, repeated_words
 from aislerec.llm.repeated_text import remove_repeated_text
 
 SCHEMA = "doc_id bigint, text string, row string, n_words int"  # names that operators use too
@@ -133,6 +133,13 @@ def test_quality_measures_and_verdict(docs):
     assert kept[0] and kept[5] and not kept[14] and not kept[20] and not kept[22]
 
 
+def test_repeated_words_of_texts_with_more_windows_than_packed_places(docs, monkeypatch):
+    count = lambda: {r.doc_id: r.n for r in docs.select("doc_id", repeated_words(F.col("text")).alias("n")).collect()}
+    want = count()
+    monkeypatch.setattr(quality_rules, "PLACE_BITS", 4)
+    assert count() == want and want[20] == 400 and want[22] == 80
+
+
 def test_bpe_equals_plain_encoding_and_decodes(spark, docs):
     import tiktoken
 
