@@ -32,6 +32,7 @@ class _Windows:
 
     def __init__(self, ids: list, texts: list[str]):
         self.ids = ids
+        self.named = np.array([x is not None for x in ids], bool)
         words, items = [], []
         for row, data, offsets in text_chunks(pa.array(texts, pa.string())):
             found = Words(data, offsets, ALPHANUMERIC)
@@ -73,7 +74,7 @@ class _Windows:
 
 def _blocks(items: DataFrame) -> Iterator[_Windows]:
     ids, texts, n = [], [], 0
-    for item, text in items.where("text is not null and id is not null").toLocalIterator():
+    for item, text in items.where("text is not null").toLocalIterator():
         ids.append(item)
         texts.append(text)
         n += len(text) // 2 + 1  # no text has more words
@@ -152,6 +153,7 @@ def _find(shared, sizes: list[int], item_type: pa.DataType):
                 hit = np.flatnonzero(np.cumsum(steps[:-1]) > 0)
                 found = np.unique(words.text[start] * max(len(block.ids), 1) + block.item[window])
                 owner, item = np.divmod(found, max(len(block.ids), 1))
+                owner, item = owner[block.named[item]], item[block.named[item]]
                 ends = lambda x: pa.array(np.concatenate([[0], np.cumsum(np.bincount(x, minlength=n))]).astype(np.int32))
                 yield pa.record_batch({
                     "row": batch.column("row").slice(row, n), "n_words": words.count,
@@ -169,9 +171,9 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, text_col: str = "
     input row ``row`` (its columns), ``n_words``, ``hits`` (numbers of the hit
     words, from 0) and ``items`` (distinct ids of the items found).
 
-    Null and empty texts have no words and no hits.  Items without words or
-    without an id find nothing.  Rows with the same item id are one item with
-    several texts.
+    Null and empty texts have no words and no hits.  Items without words find
+    nothing.  Words of items without an id are hits, but ``items`` can't name
+    them.  Rows with the same item id are one item with several texts.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 

@@ -102,17 +102,18 @@ def test_repeated_text_equals_all_windows(spark, docs):
 
 def test_benchmark_passages_equal_all_windows(spark, docs):
     base = words(120, 1)
-    items = [(1, " ".join(base[40:70])), (2, "One, TWO"), (3, None), (4, "..."), (5, "never there"), (1, "x"), (None, "x")]
+    items = [(1, " ".join(base[40:70])), (2, "One, TWO"), (3, None), (4, "..."), (5, "never there"), (1, "x"), (None, "x"),
+             (None, "same line")]
     bench = spark.createDataFrame(items, "item_id bigint, text string")
     split = lambda t: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
-    windows = [(i, w[j:j + 13]) for i, t in items if i for w in [split(t)] if w for j in range(max(1, len(w) - 12))]
+    windows = [(i, w[j:j + 13]) for i, t in items for w in [split(t)] if w for j in range(max(1, len(w) - 12))]
     for row in find_benchmark_passages(docs, bench).collect():
         own, hits, found = split(row.row.text), set(), set()
         for item, window in windows:
             for at in range(len(own) - len(window) + 1):
                 if own[at:at + len(window)] == window:
                     hits.update(range(at, at + len(window)))
-                    found.add(item)
+                    found.update({item} - {None})
         assert (row.n_words, set(row.hits), set(row["items"])) == (len(own), hits, found)
     assert find_benchmark_passages(docs, bench.limit(0)).where("size(hits) > 0").count() == 0
     assert find_benchmark_passages(empty(spark), bench).count() == 0
