@@ -6,6 +6,7 @@ Each function takes a session and the folder that holds ``<table>.parquet``.
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,8 @@ from .license_scan import scan_licenses
 from .near_duplicates import near_duplicates
 from .quality_classifier import score_quality
 from .repeated_text import remove_repeated_text
+from .token_files import read_token_files, write_token_files
+from .tokenizer_alignment import align_tokenizers, rate_links
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -154,3 +157,31 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("capture.response.kind") == "response", F.col("capture.response.payload_sha256"))
         .otherwise(F.regexp_replace("capture.response.digest", "^sha256:", "")).alias("payload_digest"),
         F.col("capture.response.kind").alias("record_type"), number("refers-to-capture-id").alias("refers_to"))
+
+
+def token_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as binary token files, read them back and list where each lies."""
+    path = f"{run_folder(spark, 'token-files')}/tokens"
+    write_token_files(_table(spark, root, "documents"), path, end_id=2, by_word=True)
+
+    def describe(batches):
+        for batch in batches:
+            ids = batch.column("ids")
+            yield pa.record_batch({
+                "doc_id": batch.column("id"), "start": batch.column("start"),
+                "n_tokens": pa.array([len(x.as_buffer()) // 4 for x in ids], pa.int64()),
+                "ids_crc32": pa.array([zlib.crc32(x.as_buffer()) for x in ids], pa.int64())})
+
+    return read_token_files(spark, path).mapInArrow(
+        describe, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+
+
+def tokenizer_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual their links are in the corpus."""
+    aligned = align_tokenizers(_table(spark, root, "documents").select("doc_id", "text"))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    # Every link but the last of a group ends with one token, the last with two
+    rated = rate_links(aligned.select("row.doc_id", "n_a", "n_b", "n_groups", (F.col("n_a") + F.col("n_b") - F.col("n_groups")).alias("n_links"),
+                                      groups.alias("groups_sha256"), "links", "times"))
+    return rated.select("row.doc_id", "row.n_a", "row.n_b", "row.n_groups", "row.n_links", "n_best", "count_sum",
+                        "row.groups_sha256")
