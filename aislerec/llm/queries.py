@@ -6,7 +6,6 @@ Each function takes a session and the folder that holds ``<table>.parquet``.
 from __future__ import annotations
 
 import hashlib
-import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -164,16 +163,9 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_folder(spark, 'token-files')}/tokens"
     write_token_files(_table(spark, root, "documents"), path, end_id=2, by_word=True)
 
-    def describe(batches):
-        for batch in batches:
-            ids = batch.column("ids")
-            yield pa.record_batch({
-                "doc_id": batch.column("id"), "start": batch.column("start"),
-                "n_tokens": pa.array([len(x.as_buffer()) // 4 for x in ids], pa.int64()),
-                "ids_crc32": pa.array([zlib.crc32(x.as_buffer()) for x in ids], pa.int64())})
-
-    return read_token_files(spark, path).mapInArrow(
-        describe, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
 
 
 def tokenizer_agreement(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
 _tokenizers: dict = {}
 
 
@@ -60,8 +61,10 @@ def _word_encoder(tokenizer, known, dtype):
         if len(known) > KNOWN_WORDS:
             known.clear()
         new = [word for word in set().union(*split) if word not in known]
-        found = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        known.update((word, np.array(x.ids, dtype).tobytes()) for word, x in zip(new, found))
+        found = [x.ids for x in tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), dtype).tobytes()
+        ends = (np.cumsum([0, *map(len, found)]) * dtype.itemsize).tolist()
+        known.update((word, ids[i:j]) for word, i, j in zip(new, ends, ends[1:]))
         for words in split:
             yield b"".join(map(known.__getitem__, words))
     return encode
@@ -158,15 +161,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def read(batches):
         name, ids, offsets = None, None, None
         for batch in batches:
-            starts, found = [], []
-            for file, place, before in zip(*(batch.column(c).to_pylist() for c in ("file", "place", "before"))):
-                if file != name:
-                    name, offsets = file, _map(f"{path}/data/{file}.offsets", "<i8")
-                    ids = _map(f"{path}/data/{file}.ids", "<" + file.rsplit(".", 1)[1])
-                starts.append(before + int(offsets[place]))
-                found.append(ids[offsets[place]:offsets[place + 1]].astype("<u4").tobytes())
-            yield pa.record_batch({"id": batch.column("id"), "start": pa.array(starts, pa.int64()),
-                                   "ids": pa.array(found, pa.binary())})
+            for begin in range(0, len(batch), 256):
+                rows, starts, found = batch.slice(begin, 256), [], []
+                for file, place, before in zip(*(rows.column(c).to_pylist() for c in ("file", "place", "before"))):
+                    if file != name:
+                        name, offsets = file, _map(f"{path}/data/{file}.offsets", "<i8")
+                        ids = _map(f"{path}/data/{file}.ids", "<" + file.rsplit(".", 1)[1])
+                    starts.append(before + int(offsets[place]))
+                    found.append(ids[offsets[place]:offsets[place + 1]].astype("<u4").tobytes())
+                yield pa.record_batch({"id": rows.column("id"), "start": pa.array(starts, pa.int64()),
+                                       "ids": pa.array(found, pa.binary())})
 
     id_type = index.schema["id"].dataType.simpleString()
     return index.mapInArrow(read, f"id {id_type}, start bigint, ids binary")
