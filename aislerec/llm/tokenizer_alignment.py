@@ -36,9 +36,9 @@ CHUNK_CHARS = 1 << 16
 #: Fragments that one task joins.  Two levels reach beyond Spark's longest text.
 FAN_IN = 256
 #: Distinct words that a worker remembers.
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 17
 #: Links that one block of documents holds, about.
-BLOCK_LINKS = 1 << 22
+BLOCK_LINKS = 1 << 20
 _aligners: dict = {}
 
 
@@ -135,9 +135,11 @@ class Aligner:
 
     def align(self, words: list[str]) -> Alignment | None:
         """Words that follow each other, each after a blank; None if any has no alignment."""
-        if any(word not in self.known for word in words):
+        try:
+            found = [self.known[word] for word in words]
+        except KeyError:
             self.learn(words)
-        found = [self.known[word] for word in words]
+            found = [self.known[word] for word in words]
         if not found:
             return NOTHING
         if None in found:
