@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from aislerec.functions.text import is_blank_or_null, parse_int64, utc_wall_time
 from aislerec.functions.vectors import dot
+from aislerec.operators.top_items import ItemBlocks, top_items, write_item_blocks
 from aislerec.sources.schemas import RECOMMENDATION_LIST
 
 TOP_N = 3
@@ -39,10 +40,6 @@ MODEL = "model"
 PROXY = "proxy"
 POPULAR = "popular"
 
-# The largest item-factor block shipped to executors at once (codes times
-# rank doubles); larger item tables are scored block by block.
-MAX_BROADCAST_ITEMS = 1_000_000
-
 
 # --- names and popularity -------------------------------------------------
 
@@ -115,105 +112,21 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFra
             .drop("_uf", "_if"))
 
 
-def _top_n_scan(shared, n: int):
-    """Per-partition scoring of users against a broadcast item block.
-
-    Exact top-n by (score desc, code asc): everything tied with the n-th
-    best score is kept as a candidate before the final sort.  Self-contained
-    so executors need only numpy and pandas.
-    """
-
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-
-        codes, matrix = shared.value
-        width = max(len(codes), 1)
-        chunk = max(1, 4_000_000 // width)
-        for pdf in batches:
-            if len(pdf) == 0 or len(codes) == 0:
-                continue
-            users = pdf["user_id"].to_numpy()
-            feats = np.array([np.asarray(f, dtype=np.float64) for f in pdf["features"]])
-            out_user, out_rank, out_code, out_score = [], [], [], []
-            for start in range(0, len(pdf), chunk):
-                block = feats[start:start + chunk] @ matrix.T
-                k = min(n, block.shape[1])
-                for i in range(block.shape[0]):
-                    scores = block[i]
-                    if k < len(scores):
-                        kth = np.partition(scores, len(scores) - k)[len(scores) - k]
-                        cand = np.nonzero(scores >= kth)[0]
-                    else:
-                        cand = np.arange(len(scores))
-                    pick = cand[np.lexsort((cand, -scores[cand]))[:k]]
-                    out_user.extend([users[start + i]] * len(pick))
-                    out_rank.extend(range(1, len(pick) + 1))
-                    out_code.extend(codes[pick].tolist())
-                    out_score.extend(scores[pick].tolist())
-            yield pd.DataFrame({"user_id": np.asarray(out_user, dtype=np.int64),
-                                "rank": np.asarray(out_rank, dtype=np.int32),
-                                "item_id_numeric": np.asarray(out_code, dtype=np.int64),
-                                "score": np.asarray(out_score, dtype=np.float64)})
-
-    return run
-
-
-def _item_block(items: DataFrame):
-    import numpy as np
-
-    table = items.select("id", "features").toPandas()
-    table = table.sort_values("id", kind="stable")
-    codes = table["id"].to_numpy(dtype=np.int64)
-    matrix = (np.array([np.asarray(f, dtype=np.float64) for f in table["features"]])
-              if len(table) else np.zeros((0, 0)))
-    return codes, matrix
-
-
-def item_blocks(item_factors: DataFrame, max_broadcast_items: int = MAX_BROADCAST_ITEMS) -> list:
-    """Broadcast the item factors as blocks of at most ``max_broadcast_items``
-    codes each (the count is checked first).  Prepare once and reuse across
-    scoring calls, for example across the micro-batches of a stream."""
-    spark = item_factors.sparkSession
-    item_count = item_factors.count()
-    blocks = max(1, -(-item_count // max_broadcast_items))
-    shared = []
-    for block in range(blocks):
-        items = item_factors if blocks == 1 else item_factors.filter(
-            F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)
-        shared.append(spark.sparkContext.broadcast(_item_block(items)))
-    return shared
-
-
 def top_items_for_users(users: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                        n: int = TOP_N, max_broadcast_items: int = MAX_BROADCAST_ITEMS,
-                        blocks: list | None = None) -> DataFrame:
+                        n: int = TOP_N, blocks: ItemBlocks | None = None) -> DataFrame:
     """Each user's ``n`` best items by dot product, ties by lower code.
 
     ``users`` has a ``user_id`` column; users without a factor give no row.
-    Item factors travel to executors as broadcast blocks (see
-    ``item_blocks``); users stay distributed and are scored block by block,
-    and the per-block top-n lists are merged with a rank filter that Spark
-    applies before the shuffle.
+    ``blocks`` are the item factors as ``write_item_blocks`` wrote them.
     """
-    scored_users = (users.select("user_id").distinct()
-                    .join(user_factors.select(F.col("id").cast("bigint").alias("user_id"),
-                                              "features"), "user_id"))
-    shared = blocks if blocks is not None else item_blocks(item_factors, max_broadcast_items)
-    schema = "user_id bigint, rank int, item_id_numeric bigint, score double"
-    parts = [scored_users.mapInPandas(_top_n_scan(block, n), schema) for block in shared]
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    if len(parts) == 1:
-        return merged
-    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id_numeric"))
-    return (merged.withColumn("rank", F.row_number().over(order).cast("int"))
-            .filter(F.col("rank") <= n))
+    vectors = (users.select("user_id").distinct()
+               .join(user_factors.select(F.col("id").cast("bigint").alias("user_id"),
+                                         "features"), "user_id"))
+    return top_items(vectors, blocks or write_item_blocks(item_factors), n)
 
 
 def model_top_items(routes: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                    n: int = TOP_N, blocks: list | None = None) -> DataFrame:
+                    n: int = TOP_N, blocks: ItemBlocks | None = None) -> DataFrame:
     """Top-n items of every request whose user the model knows.
 
     Scoring runs once per distinct user, however many requests it has.

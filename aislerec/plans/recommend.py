@@ -7,6 +7,7 @@ ALS model, a loaded model version or any other factor source.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from aislerec.operators import display as display_ops
 from aislerec.operators import interactions as events_ops
 from aislerec.operators import recommend as ops
 from aislerec.operators import triggers as trig
+from aislerec.operators.top_items import ItemBlocks, write_item_blocks
 from aislerec.session import run_folder
 from aislerec.sources import models
 from aislerec.sources import store as versions
@@ -35,14 +37,12 @@ class Model:
 
 
 def load_model(spark: SparkSession, model_root: str, version: str | None = None) -> Model:
-    """A saved ALS model version (default: the current one) as the factor
+    """A saved model version (default: the current one) as the factor
     tables and dictionary the scoring jobs take."""
-    loaded = models.load_model(spark, model_root, version)
-    if loaded is None:
+    version = version or models.current_model_version(spark, model_root)
+    if version is None:
         raise ValueError(f"no model version under {model_root}")
-    als_model, dictionary = loaded
-    return Model(user_factors=als_model.userFactors, item_factors=als_model.itemFactors,
-                 dictionary=dictionary)
+    return Model(*models.read_factors(spark, model_root, version))
 
 
 @dataclass
@@ -60,25 +60,60 @@ class Recommendations:
 @dataclass
 class Serving:
     """Everything a recommendation run reads besides its requests, prepared
-    once: known users, display names, the popular list and the item-factor
-    broadcast blocks.  Streams build it once and reuse it in every batch."""
+    once: known users, display names, the popular list and the files of item
+    factors.  Streams reuse it as long as none of that changes."""
 
     model: Model
     known_users: DataFrame
     names: DataFrame
     popular: DataFrame
-    blocks: list
+    blocks: ItemBlocks
+
+
+def _serving_tables(spark: SparkSession, root: str, n: int) -> dict[str, DataFrame]:
+    product_names = read_table(spark, root, "product_names")
+    return {"known_users": ops.known_users(read_table(spark, root, "catalog_ratings")).persist(),
+            "names": ops.item_display_names(product_names).persist(),
+            "popular": ops.popular_items(product_names, n).persist()}
 
 
 def prepare_serving(spark: SparkSession, root: str, model: Model,
                     n: int = ops.TOP_N) -> Serving:
-    product_names = read_table(spark, root, "product_names")
-    return Serving(
-        model=model,
-        known_users=ops.known_users(read_table(spark, root, "catalog_ratings")).persist(),
-        names=ops.item_display_names(product_names).persist(),
-        popular=ops.popular_items(product_names, n).persist(),
-        blocks=ops.item_blocks(model.item_factors))
+    return Serving(model=model, blocks=write_item_blocks(model.item_factors),
+                   **_serving_tables(spark, root, n))
+
+
+class ServingCache:
+    """Serving inputs of a long-running job, which follow their tables.
+
+    Known users, names and the popular list are prepared again as soon as the
+    tables they come from have other files.  A model's item files are written
+    once, and the inputs of the last few models are kept.
+    """
+
+    HELD_MODELS = 4
+
+    def __init__(self, spark: SparkSession, root: str, n: int = ops.TOP_N):
+        self._spark, self._root, self._n = spark, root, n
+        self._files: list | None = None
+        self._tables: dict[str, DataFrame] = {}
+        self._models: dict = {}
+
+    def get(self, version: str | None, load: Callable[[], Model]) -> Serving:
+        """The inputs for a model version, which ``load`` reads if it is new."""
+        files = [sorted(read_table(self._spark, self._root, name).inputFiles())
+                 for name in ("catalog_ratings", "product_names")]
+        if files != self._files:
+            for table in self._tables.values():
+                table.unpersist()
+            self._tables, self._files = _serving_tables(self._spark, self._root, self._n), files
+        if version not in self._models:
+            if len(self._models) >= self.HELD_MODELS:
+                self._models.pop(next(iter(self._models)))
+            model = load()
+            self._models[version] = model, write_item_blocks(model.item_factors)
+        model, blocks = self._models[version]
+        return Serving(model=model, blocks=blocks, **self._tables)
 
 
 def display_names(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from aislerec.sources.tables import read_table
 
 def decoded_messages(spark: SparkSession, root: str) -> DataFrame:
     return topic.decode_trigger_messages(
-        topic.distinct_records(read_table(spark, root, "trigger_messages")))
+        topic.distinct_records(read_table(spark, root, "trigger_messages"))).drop("trigger_seq")
 
 
 def decode_trigger_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +37,7 @@ def computed_triggers(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_trigger_messages(spark: SparkSession, root: str) -> DataFrame:
     """The messages the event stream publishes, one per refresh point."""
-    return topic.encode_trigger_messages(computed_triggers(spark, root))
+    return topic.encode_trigger_messages(computed_triggers(spark, root).drop("trigger_seq"))
 
 
 def stored_list_refresh_lag(spark: SparkSession, root: str) -> DataFrame:

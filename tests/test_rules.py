@@ -12,6 +12,7 @@ from aislerec.operators import recommend as rec
 from aislerec.operators import training as tr
 from aislerec.operators import triggers as trig
 from aislerec.operators import users as us
+from aislerec.operators.top_items import write_item_blocks
 from aislerec.operators.numbering import number_rows, running_total
 from aislerec.sources import topic
 from aislerec.sources.schemas import (CATALOG_RATINGS, IMAGE_ASSETS, INTERACTION_EVENTS,
@@ -212,15 +213,21 @@ def test_three_routes(spark):
                      ("3", 1): [10, 13, 11]}
 
 
-def test_blocked_top_items_equal_single_block(spark):
-    items = spark.range(1, 40).select(F.col("id").cast("int").alias("id"), F.array(
-        (F.col("id") % 5 - 2).cast("float"), (F.col("id") % 3 - 1).cast("float")).alias("features"))
-    users = spark.range(0, 12).select(F.col("id").cast("int").alias("id"), F.array(
-        (F.col("id") % 4 - 1).cast("float"), (F.col("id") % 2).cast("float")).alias("features"))
-    ids = users.select(F.col("id").cast("bigint").alias("user_id"))
-    one = rec.top_items_for_users(ids, users, items, 3)
-    many = rec.top_items_for_users(ids, users, items, 3, max_broadcast_items=7)
-    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+def test_top_items_equal_brute_force_in_any_blocks(spark):
+    # Lengths from 0 to large, many ties, and vectors that point away from the user
+    items = {c: [float(c % 5 - 2) * (c % 7), float(c % 3 - 1)] for c in range(1, 60)}
+    users = {u: [float(u % 4 - 1), float(u % 2)] for u in range(12)}
+    factors = lambda table: spark.createDataFrame([*table.items()], "id int, features array<float>").repartition(3)
+    ids = spark.createDataFrame([(u,) for u in [*users, 3, 99]], "user_id bigint")
+    want = set()
+    for u, (x, y) in users.items():
+        scored = sorted((-(x * a + y * b), c) for c, (a, b) in items.items())
+        want |= {(u, rank, c, -score) for rank, (score, c) in enumerate(scored[:3], 1)}
+    for size in (1, 7, 1000):
+        blocks = write_item_blocks(factors(items), block_items=size)
+        found = rec.top_items_for_users(ids, factors(users), factors(items), 3, blocks=blocks)
+        assert {tuple(row) for row in found.collect()} == want
+    assert rec.top_items_for_users(ids, factors(users), factors(items).limit(0), 3).count() == 0
 
 
 def test_registration_order(spark):
@@ -242,7 +249,8 @@ def test_decode_rules(spark):
               '{"user_id": "guest-1", "product_scores": {}}', '{"user_id": "1", "product_scores": null}',
               '{"user_id": "1", "product_scores": "{\\"A\\": 5}"}', '{"user_id": "1", "product_scores": {"A": null}}',
               '{"user_id": "1", "product_scores": {"A": 5}} x', '{"user_id": "1", "product_scores": {"A": 5}}] x',
-              "{'user_id': '1', 'product_scores': {'A': 5}}", '"{\\"user_id\\": 1}"', '{"user_id": "12\\n", "product_scores": {}}']
+              "{'user_id': '1', 'product_scores': {'A': 5}}", '"{\\"user_id\\": 1}"', '{"user_id": "12\\n", "product_scores": {}}',
+              "", "  ", "NaN", '{"user_id": "1", "product_scores": {"A": NaN}}', '{"user_id": NaN, "product_scores": {}}']
     rows = [(None, v.encode(), "t", 0, i, T0, 0) for i, v in enumerate(values)]
     rows.append(rows[0])
     records = spark.createDataFrame(
@@ -253,7 +261,7 @@ def test_decode_rules(spark):
     assert decoded == {0: (12, {"A": 5}, None), 1: (12, {}, None), 2: (7, {"null": 2}, None),
                        3: (None, None, "malformed"), 4: (None, None, "malformed"),
                        5: (None, None, "missing_fields"), 6: (None, None, "invalid_user"),
-                       **{i: (None, None, "malformed") for i in range(7, 14)}, 14: (None, None, "invalid_user")}
+                       **{i: (None, None, "malformed") for i in [*range(7, 14), *range(15, 20)]}, 14: (None, None, "invalid_user")}
 
 
 def test_encoded_messages_round_trip(spark):

@@ -2,14 +2,19 @@
 batch and a stop and restart give the rows of the batch operators."""
 
 import datetime as dt
+import glob
+import json
+import os
 
 from pyspark.sql import functions as F
 
 from aislerec.operators import interactions as ev
 from aislerec.operators import triggers as trig
-from aislerec.sources.schemas import INTERACTION_EVENTS, REGISTRATIONS
+from aislerec.plans.recommend import ServingCache
+from aislerec.sources import models
+from aislerec.sources.schemas import INTERACTION_EVENTS, RECOMMENDATION_STORE, REGISTRATIONS, TRIGGER_MESSAGES
 from aislerec.sources.tables import stream_folder
-from aislerec.streaming import events, registration
+from aislerec.streaming import consumer, events, registration
 
 T0 = dt.datetime(2026, 9, 1)
 TYPES = ["click", "purchase", "search", "Click", "view"]
@@ -150,3 +155,77 @@ def test_second_registration_run_keeps_the_first(spark, scratch):
         users.register_batch(spark, requests, accounts, history, f"{scratch}/sink",
                              users.next_batch(spark, f"{scratch}/sink"))
     assert sorted_rows(users.read_outcomes(spark, f"{scratch}/sink"), ["username", "user_id"]) == [("bob", 10), ("cy", 11)]
+
+
+def serving_tables(spark, root):
+    """A shop of three products, where users 1 to 3 have rated something."""
+    ratings = [(i, f"EL{i}", f"thing {i}", None, None, None, i, i, 4.0) for i in (1, 2, 3)]
+    spark.createDataFrame(ratings, "row_seq bigint, id string, name string, categories string, image string, brand string, "
+                                   "user_id bigint, encoded_product_id bigint, interaction double"
+                          ).write.mode("overwrite").parquet(f"{root}/catalog_ratings.parquet")
+    names = [(i, f"thing {i}") for i in (1, 2, 3)]
+    spark.createDataFrame(names, "item_id_numeric bigint, name string").write.mode("overwrite").parquet(
+        f"{root}/product_names.parquet")
+    return spark.createDataFrame([], RECOMMENDATION_STORE)
+
+
+def save_model(spark, root, best, seq, current_from):
+    """A model by which every user likes item ``best`` most."""
+    factors = lambda values: spark.createDataFrame([*values.items()], "id int, features array<float>")
+    dictionary = spark.createDataFrame([(f"EL{i}", i) for i in (1, 2, 3)], "id string, code bigint")
+    models.save_factors_version(factors({1: [1.0], 2: [1.0]}), factors({i: [2.0 if i == best else 1.0] for i in (1, 2, 3)}),
+                                dictionary, root, seq, current_from)
+
+
+def message(spark, offset, user, hours, **members):
+    value = json.dumps({"user_id": user, "product_scores": {}, **members})
+    when = (T0 + dt.timedelta(hours=hours)).replace(tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(None, value.encode(), "t", 0, offset, when, 0)], TRIGGER_MESSAGES)
+
+
+def first_items(spark, state, base):
+    return {r.user_id: (r.model_version, r.recommendations[0].item_id_numeric)
+            for r in consumer.read_store(spark, state, base).collect()}
+
+
+def test_a_model_saved_between_batches_serves_later_messages(spark, scratch):
+    base = serving_tables(spark, scratch)
+    state, root = consumer.ConsumerState(f"{scratch}/state"), f"{scratch}/models"
+    save_model(spark, root, 1, 0, T0)
+    serving = ServingCache(spark, scratch)
+    run = lambda rows, batch: consumer.process_message_batch(rows, batch, state, scratch, root, base, serving)
+    # A message from before the first model is served by it
+    run(message(spark, 0, "1", -5).union(message(spark, 1, "2", 1)), 0)
+    assert first_items(spark, state, base) == {1: (0, 1), 2: (0, 1)}
+    save_model(spark, root, 3, 1, T0 + dt.timedelta(hours=10))
+    second = message(spark, 2, "1", 9).union(message(spark, 3, "2", 10))
+    run(second, 1)
+    assert first_items(spark, state, base) == {1: (0, 1), 2: (1, 3)}
+    save_model(spark, root, 2, 2, T0 + dt.timedelta(hours=20))
+    run(second, 1)  # a replay gives the same lists
+    assert first_items(spark, state, base) == {1: (0, 1), 2: (1, 3)}
+
+
+def test_the_largest_trigger_seq_wins_over_later_messages(spark, scratch):
+    base = serving_tables(spark, scratch)
+    state, root = consumer.ConsumerState(f"{scratch}/state"), f"{scratch}/models"
+    save_model(spark, root, 1, 0, T0)
+    save_model(spark, root, 2, 1, T0 + dt.timedelta(hours=10))
+    # Made up: one shopper under two id texts, the older trigger published last, and an empty message
+    sent = [message(spark, 0, "1", 1, trigger_seq=104), message(spark, 1, " 1", 11, trigger_seq=54),
+            message(spark, 2, "1", 12, trigger_seq=53).withColumn("value", F.lit(b""))]
+    for batch, rows in enumerate(sent):
+        consumer.process_message_batch(rows, batch, state, scratch, root, base)
+    assert first_items(spark, state, base) == {1: (0, 1)}
+    assert [r.reject_reason for r in consumer.read_rejects(spark, state).collect()] == ["malformed"]
+
+
+def test_a_half_written_batch_is_published_again(spark, scratch):
+    fired = spark.createDataFrame([("1", 1, 5, {"EL1": 3}), ("2", 1, 9, {})],
+                                  "user_id string, trigger_no bigint, trigger_seq bigint, product_scores map<string,bigint>")
+    events.publish(fired, f"{scratch}/topic", 0)
+    os.remove(f"{scratch}/topic/0/_SUCCESS")
+    os.remove(next(p for p in glob.glob(f"{scratch}/topic/0/part-*") if spark.read.parquet(p).count()))
+    events.publish(fired, f"{scratch}/topic", 0)
+    sent = [json.loads(r.value) for r in spark.read.parquet(f"{scratch}/topic/0").collect()]
+    assert sorted(m["trigger_seq"] for m in sent) == [5, 9]
