@@ -62,3 +62,8 @@ SELECT coalesce(s.user_id, l.user_id) AS user_id, s.updated_at AS stored_at,
   coalesce(l."timestamp" IS NOT NULL AND (s.updated_at IS NULL
            OR timezone('UTC', l."timestamp") > s.updated_at), false) AS behind
 FROM recommendation_store s FULL OUTER JOIN latest l ON s.user_id = l.user_id"""
+
+REKEY_TRIGGER_TOPIC_SQL = "WITH " + _DECODED + """
+SELECT "partition" AS source_partition, "offset" AS source_offset, CAST(user_id AS VARCHAR) AS key, user_id,
+       product_scores
+FROM decoded WHERE reject_reason IS NULL"""

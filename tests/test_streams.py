@@ -6,6 +6,7 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from aislerec.operators import interactions as ev
@@ -14,7 +15,8 @@ from aislerec.plans.recommend import ServingCache
 from aislerec.sources import models
 from aislerec.sources.schemas import INTERACTION_EVENTS, RECOMMENDATION_STORE, REGISTRATIONS, TRIGGER_MESSAGES
 from aislerec.sources.tables import stream_folder
-from aislerec.streaming import consumer, events, registration
+from aislerec.streaming import consumer, events, registration, topics
+from aislerec.streaming.topics import Topic
 
 T0 = dt.datetime(2026, 9, 1)
 TYPES = ["click", "purchase", "search", "Click", "view"]
@@ -223,9 +225,40 @@ def test_the_largest_trigger_seq_wins_over_later_messages(spark, scratch):
 def test_a_half_written_batch_is_published_again(spark, scratch):
     fired = spark.createDataFrame([("1", 1, 5, {"EL1": 3}), ("2", 1, 9, {})],
                                   "user_id string, trigger_no bigint, trigger_seq bigint, product_scores map<string,bigint>")
-    events.publish(fired, f"{scratch}/topic", 0)
+    events.publish(fired, Topic(folder=f"{scratch}/topic"), 0)
     os.remove(f"{scratch}/topic/0/_SUCCESS")
     os.remove(next(p for p in glob.glob(f"{scratch}/topic/0/part-*") if spark.read.parquet(p).count()))
-    events.publish(fired, f"{scratch}/topic", 0)
+    events.publish(fired, Topic(folder=f"{scratch}/topic"), 0)
     sent = [json.loads(r.value) for r in spark.read.parquet(f"{scratch}/topic/0").collect()]
     assert sorted(m["trigger_seq"] for m in sent) == [5, 9]
+
+
+def test_rekeyed_topic_holds_every_valid_record_once(spark, scratch):
+    source, target = Topic(folder=f"{scratch}/source"), Topic(name="by-user", folder=f"{scratch}/target", partitions=3)
+    values = {i: json.dumps({"user_id": f" {i % 4}", "product_scores": {"EL1": i, "null": 2} if i % 3 else {}}).encode()
+              for i in range(40)}
+    values |= {7: b"", 13: b"\xff\xfe broken", 21: b'{"user_id": "guest", "product_scores": {}}'}  # made up
+    rows = [(b"old", value, "t", i % 2, i // 2, T0, 0) for i, value in values.items()]
+    arrivals = [rows[:15], rows[10:25] + rows[:3], rows[25:] + rows[13:14]]  # with replays in later batches
+
+    def run():
+        topics.start_rekeying(spark, source, target, f"{scratch}/dead", f"{scratch}/checkpoint", batch_files=1).awaitTermination()
+
+    for part in arrivals:
+        spark.createDataFrame(part, TRIGGER_MESSAGES).coalesce(1).write.mode("append").parquet(source.folder)
+        run()
+    found = {(r.source_partition, r.source_offset): (r.key, r.user_id, r.product_scores)
+             for r in topics.read_rekeyed(spark, target).collect()}
+    assert found == {(i % 2, i // 2): (str(i % 4), i % 4, {"EL1": i, "null": 2} if i % 3 else {})
+                     for i in values if i not in (7, 13, 21)}
+    sent = topics.read_topic(spark, target).orderBy("partition", "offset").collect()
+    assert len(sent) == 37 == len({(r.partition, r.offset) for r in sent})
+    assert len({(r.key, r.partition) for r in sent}) == 4
+    dead = {(bytes(r.value), r.reject_reason) for r in topics.read_dead_letters(spark, f"{scratch}/dead").collect()}
+    assert dead == {(values[7], "malformed"), (values[13], "malformed"), (values[21], "invalid_user")}
+
+
+def test_a_topic_is_a_folder_or_a_broker_topic():
+    for wrong in ({}, {"brokers": "b:9092"}, {"folder": "f", "brokers": "b:9092", "name": "n"}):
+        with pytest.raises(ValueError):
+            Topic(**wrong)
