@@ -70,3 +70,16 @@ SELECT version, CAST(count_if(kind = 'click') AS BIGINT) AS clicks,
   CAST(count_if(kind = 'purchase') AS BIGINT) AS purchases,
   CAST(count_if(kind = 'purchase' AND hit) AS BIGINT) AS purchase_hits
 FROM judged GROUP BY version"""
+
+BOUGHT_TOGETHER_SQL = "WITH " + _WEIGHTED + """,
+bought AS (
+  SELECT DISTINCT user_id, product_id FROM weighted
+  WHERE interaction_type = 'purchase' AND product_id IS NOT NULL
+),
+pairs AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS shoppers
+  FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product_id <> b.product_id GROUP BY ALL
+)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY shoppers DESC, other_product_id) AS INTEGER) AS rank,
+  other_product_id, shoppers
+FROM pairs QUALIFY rank <= 3"""

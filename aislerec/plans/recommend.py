@@ -19,7 +19,8 @@ from aislerec.operators import display as display_ops
 from aislerec.operators import interactions as events_ops
 from aislerec.operators import recommend as ops
 from aislerec.operators import triggers as trig
-from aislerec.operators.top_items import ItemBlocks, write_item_blocks
+from aislerec.operators.fold_in import fold_in_users
+from aislerec.operators.top_items import ItemBlocks, top_items, write_item_blocks
 from aislerec.session import run_folder
 from aislerec.sources import models
 from aislerec.sources import store as versions
@@ -233,3 +234,20 @@ def recommendation_cards(spark: SparkSession, root: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
     return ops.recommendation_coverage(read_table(spark, root, "recommendation_store"),
                                        display_names(spark, root))
+
+
+def recommend_to_new_shoppers(ratings: DataFrame, model: Model, rank: int, n: int = ops.TOP_N,
+                              factor_path: str | None = None) -> DataFrame:
+    """Personal picks for shoppers whom the model doesn't know yet.
+
+    Each gets a factor from their own ratings and the model's item factors,
+    which stay as they are.  The new factors are saved for serving, and every
+    item is a candidate.  Scores are rounded to 6 decimals.
+    """
+    spark = ratings.sparkSession
+    known = model.user_factors.select(F.col("id").cast("bigint").alias("user_id"))
+    factors = fold_in_users(ratings.join(known, "user_id", "left_anti"), model.item_factors, rank)
+    factor_path = factor_path or f"{run_folder(spark, 'new-shoppers')}/userFactors"
+    factors.write.parquet(factor_path)
+    vectors = spark.read.parquet(factor_path).withColumnRenamed("id", "user_id")
+    return top_items(vectors, write_item_blocks(model.item_factors), n, decimals=6)
