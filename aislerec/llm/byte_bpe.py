@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .schema import type_text
+
 #: How text is split into pre-tokens, which are encoded apart.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 15
@@ -95,9 +97,9 @@ def encode(docs: DataFrame, text_col: str = "text", ranks_path: str | None = Non
     path = ranks_path or default_ranks_path()
     shared = docs.sparkSession.sparkContext.broadcast((f"{path}:{hash(pattern)}", read_ranks(path), pattern))
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
-    rows = docs.select(F.struct(*others, F.lit(0).alias("_")).alias("row"),
+    rows = docs.select(F.struct(*(others or [F.lit(0).alias("_")])).alias("row"),
                        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    row_type = rows.schema["row"].dataType.simpleString()
+    row_type = type_text(rows.schema["row"].dataType)
     long = F.length("text") > CHUNK_CHARS + OVERLAP_CHARS
 
     whole = rows.where(~long).mapInArrow(_encode(shared), f"row {row_type}, ids array<int>")
@@ -131,8 +133,7 @@ def encode(docs: DataFrame, text_col: str = "text", ranks_path: str | None = Non
     stitched = encoded.groupBy("row.key").agg(
         F.first("row.row", ignorenulls=True).alias("row"),
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("row.i", "ids"))), lambda x: x["ids"])).alias("ids"))
-    return whole.union(stitched.select("row", "ids")).withColumn("row", F.col("row").dropFields("_")
-                                                                 if others else F.col("row"))
+    return whole.union(stitched.select("row", "ids"))
 
 
 def decode(encoded: DataFrame, ids_col: str = "ids", ranks_path: str | None = None) -> DataFrame:
@@ -164,4 +165,4 @@ def decode(encoded: DataFrame, ids_col: str = "ids", ranks_path: str | None = No
 
     whole_row = F.struct(*[F.col(f"`{c}`") for c in encoded.columns])
     packed = encoded.select(whole_row.alias("row"), F.col(ids_col).alias("ids"))
-    return packed.mapInArrow(run, f"row {packed.schema['row'].dataType.simpleString()}, bytes binary")
+    return packed.mapInArrow(run, f"row {type_text(packed.schema['row'].dataType)}, bytes binary")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import ALPHANUMERIC, Words, shingle_hash, signed, text_chunks
+from .schema import type_text
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
@@ -183,7 +184,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, text_col: str = "
     texts = docs.select(F.col(text_col).alias("text"))
     items = items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text"))
     kind = items.schema["id"].dataType
-    row_type = result.schema["row"].dataType.simpleString()
+    row_type = type_text(result.schema["row"].dataType)
     for number, block in enumerate(_blocks(items)):
         tokens = np.unique(block.shingles[block.shingles != 0])
         sizes = np.unique(block.shingle_words).tolist() or [SHINGLE_WORDS]

@@ -1,8 +1,10 @@
 """Vectorised word, shingle and byte-window hashes over Arrow text columns.
 
 Texts are handled as UTF-8 bytes, many at once.  A hash of any byte range
-comes from running sums of ``code(byte) * BASE**position`` modulo 2**64, so a
-window costs the same however long it is.
+comes from running sums of ``code(byte) * BASE**position``, so a window costs
+the same however long it is.  One sum is taken modulo 2**64.  Texts of two
+letters exist that agree in it whatever the base is, so a second one is taken
+modulo a prime.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+PRIME = (1 << 31) - 1
+PRIME_BASE = 0x2545F491 % PRIME
+_powers = {way: np.ones(1, np.uint64) for way in ("up", "down", "up_prime", "down_prime")}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -29,6 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
+_CODE_PRIME = (_CODE >> np.uint64(20)) % np.uint64(PRIME)
 
 #: ASCII capitals to small letters; all other bytes stay.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -52,21 +57,38 @@ def _power(n: int, way: str) -> np.ndarray:
     return _powers[way][:n]
 
 
+def _prime_power(n: int, way: str) -> np.ndarray:
+    """Like ``_power`` modulo ``PRIME``; each step doubles the table."""
+    step = PRIME_BASE if way == "up_prime" else pow(PRIME_BASE, -1, PRIME)
+    while len(_powers[way]) < n:
+        table = _powers[way]
+        _powers[way] = np.concatenate([table, table * np.uint64(pow(step, len(table), PRIME)) % np.uint64(PRIME)])
+    return _powers[way][:n]
+
+
 class RangeHash:
     """Hashes of byte ranges of one buffer, comparable between buffers."""
 
     def __init__(self, data: np.ndarray):
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_CODE[data] * _power(len(data), "up"), out=self.sums[1:])
-        self.down = _power(len(data) + 1, "down")
+        n = len(data)
+        self.sums, self.prime_sums = np.zeros(n + 1, np.uint64), np.zeros(n + 1, np.uint64)
+        np.cumsum(_CODE[data] * _power(n, "up"), out=self.sums[1:])
+        np.cumsum(_CODE_PRIME[data] * _prime_power(n, "up_prime") % np.uint64(PRIME), out=self.prime_sums[1:])
+        self.down, self.prime_down = _power(n + 1, "down"), _prime_power(n + 1, "down_prime")
+
+    def _of(self, total, down, prime_total, prime_down) -> np.ndarray:
+        prime = prime_total % np.uint64(PRIME) * prime_down % np.uint64(PRIME)
+        return mix(total * down + prime * np.uint64(BASE))
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.down[start])
+        return self._of(self.sums[end] - self.sums[start], self.down[start],
+                        self.prime_sums[end] - self.prime_sums[start], self.prime_down[start])
 
     def windows(self, width: int) -> np.ndarray:
         """The hash of every window of ``width`` bytes, by start."""
         n = len(self.sums) - width
-        return mix((self.sums[width:] - self.sums[:n]) * self.down[:n])
+        return self._of(self.sums[width:] - self.sums[:n], self.down[:n],
+                        self.prime_sums[width:] - self.prime_sums[:n], self.prime_down[:n])
 
 
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import BASE, NOT_BLANK, Words, mix, signed, text_chunks
+from .schema import type_text
 from .workspace import Workspace
 
 STATES = 8
@@ -187,8 +188,8 @@ def score_texts(docs: DataFrame, text_col: str = "text", train_on: Column | None
     work = Workspace(docs.sparkSession, "language-model")
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     teaches = F.coalesce(train_on, F.lit(False)) if train_on is not None else F.lit(True)
-    rows = docs.select(F.struct(*others).alias("row"), teaches.alias("train"), F.col(f"`{text_col}`").alias("text"))
-    row_type = rows.schema["row"].dataType.simpleString()
+    rows = docs.select(F.struct(*(others or [F.lit(0).alias("_")])).alias("row"), teaches.alias("train"), F.col(f"`{text_col}`").alias("text"))
+    row_type = type_text(rows.schema["row"].dataType)
     texts = work.keep(rows.mapInArrow(
         _tokens, f"row {row_type}, train boolean, n_tokens bigint, classes binary, words array<bigint>, times array<int>")
         .withColumn("key", F.monotonically_increasing_id()))

@@ -94,7 +94,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", phrases: Mapping[str,
         "gram bigint, template int, place int, length int, label string, phrase boolean")
 
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
-    keyed = docs.select(F.struct(*others, F.lit(0).alias("_")).alias("row"), F.col(f"`{text_col}`").alias("text"))
+    keyed = docs.select(F.struct(*(others or [F.lit(0).alias("_")])).alias("row"), F.col(f"`{text_col}`").alias("text"))
     keyed = keyed.withColumn("key", F.xxhash64("row", "text"))
     grams = keyed.select("key", "text").mapInArrow(_grams, "key bigint, n_words bigint, grams array<bigint>")
     votes = (grams.select("key", "n_words", F.posexplode("grams").alias("at", "gram"))
@@ -121,5 +121,4 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", phrases: Mapping[str,
         F.array_sort(F.collect_list(F.when(real, F.struct(
             "label", "phrase", F.col("start").cast("bigint").alias("start"),
             F.col("end").cast("bigint").alias("end"), "coverage")))).alias("matches"))
-    result = keyed.select("row", "key").join(found, "key").select("row", "n_words", "matches")
-    return result.withColumn("row", F.col("row").dropFields("_")) if others else result
+    return keyed.select("row", "key").join(found, "key").select("row", "n_words", "matches")

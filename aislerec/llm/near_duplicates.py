@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .hashing import BASE, NOT_BLANK, Words, mix, shingle_hash, signed, text_chunks
+from .schema import type_text
 from .workspace import Workspace
 
 BANDS = 48
@@ -178,7 +179,7 @@ def _possible_pairs(frame, threshold: float):
         same = sketch[other] == sketch[i]
         near = same.mean(axis=1) >= threshold - MARGIN
         if earlier:
-            near &= ~same[:, :earlier].reshape(len(other), -1, BAND_ROWS).all(axis=2).any(axis=1)
+            near &= ~same[:, :earlier].reshape(len(other), earlier // BAND_ROWS, BAND_ROWS).all(axis=2).any(axis=1)
         if near.any():
             yield i, other[near]
 
@@ -256,7 +257,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     work = Workspace(spark, "near-duplicates")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
+    id_type = type_text(texts.schema["id"].dataType)
     described = work.keep(texts.mapInArrow(
         _describe(shingle_words),
         f"id {id_type}, size bigint, set_key binary, buckets array<bigint>, sketch binary"))
@@ -302,16 +303,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Pairs that share a bucket but not a component
     placed = (sketched.select("node", "sketch", F.posexplode("buckets").alias("band", "bucket"))
               .join(names, "node"))
-    split = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                                          F.max("component").alias("high"))
-             .where("low < high").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    own, other = F.col("own"), F.col("other")
-    blocks = (placed.join(split, "bucket")
-              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("block"),
-                      F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
-                      "band", "node", "component", "sketch"))
+    split = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+             .groupBy("bucket").agg(F.sum("n").alias("n"), F.max("n").alias("most"),
+                                    F.max_by("component", F.struct("n", "component")).alias("largest"))
+             .where("most < n").select("bucket", "n", "largest", F.ceil(F.col("most") / BLOCK).cast("int").alias("inner"),
+                                       F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int").alias("outer")))
+    # A bucket beyond one block becomes a grid.  Members of its largest component
+    # only meet the others, so few stragglers cost few copies.
+    part = lambda of: F.pmod(F.xxhash64("node"), F.col(of)).cast("int")
+    each = lambda of, place: F.transform(F.sequence(F.lit(0), F.col(of) - 1), place)
+    place = lambda side, *key: F.struct(F.xxhash64("bucket", *key).alias("block"), side.cast("int").alias("side"))
+    with_largest = each("inner", lambda x: place(F.lit(1), F.lit("largest"), part("outer"), x))
+    with_others = each("outer", lambda x: place(
+        F.when(x == part("outer"), 0).when(part("outer") < x, 1).otherwise(2),
+        F.lit("others"), F.least(part("outer"), x), F.greatest(part("outer"), x)))
+    places = (F.when(F.col("n") <= BLOCK, F.array(place(F.lit(0))))
+              .when(F.col("component") != F.col("largest"), F.concat(with_largest, with_others))
+              .otherwise(each("outer", lambda x: place(F.lit(2), F.lit("largest"), x, part("inner")))))
+    blocks = placed.join(split, "bucket").select(F.explode(places).alias("place"), "band", "node", "component", "sketch").select(
+        "place.*", "band", "node", "component", "sketch")
     columns = ["block", "side", "band", "node", "component", "sketch"]
     worth = blocks.repartition("block").sortWithinPartitions("block").select(columns).mapInArrow(
         _worth_comparing(threshold), "block bigint, side int, band int, node bigint, component bigint, sketch binary")

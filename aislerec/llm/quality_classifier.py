@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import BASE, NOT_BLANK, Words, mix, text_chunks
+from .schema import type_text
 from .workspace import Workspace
 
 #: Labelled rows that a fit takes at most, chosen by a hash of their id.
@@ -157,9 +158,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """
     work = Workspace(docs.sparkSession, "quality-classifier")
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
-    rows = docs.select(F.struct(*others).alias("row"), F.col(f"`{text_col}`").alias("text"))
+    rows = docs.select(F.struct(*(others or [F.lit(0).alias("_")])).alias("row"), F.col(f"`{text_col}`").alias("text"))
     measured = work.keep(rows.mapInArrow(
-        _measure_batches, f"row {rows.schema['row'].dataType.simpleString()}, statistics array<float>"))
+        _measure_batches, f"row {type_text(rows.schema['row'].dataType)}, statistics array<float>"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where(
         "id is not null and label is not null").where(train_on if train_on is not None else F.lit(True))
     sample = (measured.select(F.col(f"row.{id_col}").alias("id"), "statistics").join(known, "id")
@@ -173,4 +174,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
             yield pa.record_batch({"row": batch.column("row"),
                                    "score": model.probability(values.reshape(-1, len(STATISTICS)))})
 
-    return measured.mapInArrow(score, f"row {measured.schema['row'].dataType.simpleString()}, score double")
+    return measured.mapInArrow(score, f"row {type_text(measured.schema['row'].dataType)}, score double")

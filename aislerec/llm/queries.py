@@ -20,6 +20,7 @@ from .license_scan import scan_licenses
 from .near_duplicates import near_duplicates
 from .quality_classifier import score_quality
 from .repeated_text import remove_repeated_text
+from .schema import type_text
 from .token_files import read_token_files, write_token_files
 from .tokenizer_alignment import align_tokenizers, rate_links
 
@@ -133,7 +134,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
                 rows["formatted_chars"].append(len(text))
             yield pa.record_batch({"conv_id": batch.column("tree"), **{name: pa.array(x) for name, x in rows.items()}})
 
-    return formatted.mapInArrow(read, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, n_turns bigint, "
+    return formatted.mapInArrow(read, f"conv_id {type_text(turns.schema['conv_id'].dataType)}, n_turns bigint, "
                                       "turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
 
 

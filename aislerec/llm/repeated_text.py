@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import RangeHash, mix, signed, text_chunks
+from .schema import type_text
 from .workspace import Workspace
 
 WINDOW = 200
@@ -238,6 +239,6 @@ def remove_repeated_text(docs: DataFrame, text_col: str = "text", as_text: bool
 
     result = keyed.join(text_runs, "key", "left").select(
         "row", F.col("row")[text_col].alias("text"), F.coalesce("runs", F.array().cast("array<bigint>")).alias("runs"))
-    row_type = result.schema["row"].dataType.simpleString()
+    row_type = type_text(result.schema["row"].dataType)
     return result.mapInArrow(
         lambda batches: _remove(batches, as_text), f"row {row_type}, kept binary, kept_text string, spans array<struct<start:bigint,end:bigint>>, n_bytes bigint")

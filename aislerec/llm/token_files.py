@@ -28,6 +28,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .schema import type_text
+
 #: Distinct words whose ids a worker remembers.
 KNOWN_WORDS = 1 << 19
 _tokenizers: dict = {}
@@ -139,7 +141,7 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     order = [F.col("id").asc_nulls_first(), F.xxhash64("text"), F.col("text")]
     ordered = rows.repartitionByRange(*order[:2]).sortWithinPartitions(*order)
-    id_type = rows.schema["id"].dataType.simpleString()
+    id_type = type_text(rows.schema["id"].dataType)
     ordered.mapInArrow(write, f"id {id_type}, file string, place bigint, n_tokens bigint").write.parquet(f"{path}/documents")
 
     # One row a file, in file order
@@ -172,5 +174,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.record_batch({"id": rows.column("id"), "start": pa.array(starts, pa.int64()),
                                        "ids": pa.array(found, pa.binary())})
 
-    id_type = index.schema["id"].dataType.simpleString()
+    id_type = type_text(index.schema["id"].dataType)
     return index.mapInArrow(read, f"id {id_type}, start bigint, ids binary")

@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .schema import type_text
 from .workspace import Workspace
 
 #: Between anything but white space and a blank.  U+180E was white space once.
@@ -297,7 +298,7 @@ def align_tokenizers(docs: DataFrame, text_col: str = "text", byte_path: str | N
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     rows = docs.select(F.struct(F.struct(*others).alias("row") if others else F.lit(0).alias("row")).alias("row"),
                        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    row_type = rows.schema["row"].dataType.simpleString()
+    row_type = type_text(rows.schema["row"].dataType)
     long = F.length("text") > CHUNK_CHARS
     whole = rows.where(~long).mapInArrow(_align_texts(shared), f"row {row_type}, {ALIGNED}")
 
@@ -367,7 +368,7 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     work = Workspace(aligned.sparkSession, "tokenizer-links")
     others = F.struct(*[F.col(f"`{c}`") for c in aligned.columns if c not in ("links", "times")])
     rows = aligned.select(others.alias("row"), "links", "times")
-    row_type = rows.schema["row"].dataType.simpleString()
+    row_type = type_text(rows.schema["row"].dataType)
     blocks = work.keep(rows.mapInArrow(_form_blocks, f"block bigint, row {row_type}, links array<bigint>, times array<int>"))
     held = blocks.where("row is null").select("block", F.explode(F.arrays_zip("links", "times")).alias("x")).select(
         "block", F.col("x.links").alias("link"), F.col("x.times").alias("held"))
