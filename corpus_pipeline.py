@@ -7,7 +7,7 @@ a lost executor never repeats more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerec.llm import byte_bpe
@@ -18,6 +18,10 @@ from aislerec.llm.repeated_text import remove_repeated_text
 from aislerec.llm.workspace import Workspace
 
 
+def _all_columns(docs: DataFrame, *but: str) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns if c not in but]
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a quality rule rejects; null and empty texts are too short."""
     return apply_quality_rules(docs).where("kept").select("row.*")
@@ -29,11 +33,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows that repeat an id and a text one stays.  Texts without words are
     near nothing and stay.
     """
-    found = near_duplicates(docs).groupBy(F.col("id").alias("_id")).agg(
-        F.max("kept").alias("_kept"), (F.count("*") > 1).alias("_repeated"))
-    judged = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"])).where("_kept")
-    once = judged.where("not _repeated").select(docs.columns)
-    return once.union(judged.where("_repeated").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+    found = near_duplicates(docs).groupBy("id").agg(
+        F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
+    # Packed, so that columns may have any names
+    rows = docs.select(F.col("doc_id").alias("key"), F.col("text").alias("said"), F.struct(*_all_columns(docs)).alias("row"))
+    judged = rows.join(found, rows["key"].eqNullSafe(found["id"])).where("kept")
+    once = judged.where("repeated").dropDuplicates(["key", "said"])
+    return judged.where("not repeated").union(once).select("row.*")
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +64,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     ``token_ids``, ``n_tokens`` and ``text`` take the place of input columns
     with these names.  A null text is empty.
     """
-    others = [c for c in docs.columns if c not in ("text", "token_ids", "n_tokens")]
+    others = _all_columns(docs, "text", "token_ids", "n_tokens")
     decoded = byte_bpe.decode(byte_bpe.encode(docs.select(*others, "text")))
     return decoded.select("row.row.*", F.col("bytes").cast("string").alias("text"),
                           F.col("row.ids").alias("token_ids"), F.size("row.ids").alias("n_tokens"))
