@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from .schema import type_text
 
 #: Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 17
+#: Words that are encoded at once.
+NEW_WORDS = 1 << 12
 _tokenizers: dict = {}
 
 
@@ -63,10 +65,12 @@ def _word_encoder(tokenizer, known, dtype):
         if len(known) > KNOWN_WORDS:
             known.clear()
         new = [word for word in set().union(*split) if word not in known]
-        found = [x.ids for x in tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(found), dtype).tobytes()
-        ends = (np.cumsum([0, *map(len, found)]) * dtype.itemsize).tolist()
-        known.update((word, ids[i:j]) for word, i, j in zip(new, ends, ends[1:]))
+        for begin in range(0, len(new), NEW_WORDS):
+            some = new[begin:begin + NEW_WORDS]
+            found = [x.ids for x in tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)]
+            ids = np.fromiter(chain.from_iterable(found), dtype).tobytes()
+            ends = (np.cumsum([0, *map(len, found)]) * dtype.itemsize).tolist()
+            known.update((word, ids[i:j]) for word, i, j in zip(some, ends, ends[1:]))
         for words in split:
             yield b"".join(map(known.__getitem__, words))
     return encode
@@ -116,8 +120,8 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
         store, root = _open(folder)
         file, ids, offsets = None, None, [np.zeros(1, "<i8")]
         for batch in batches:
-            for begin in range(0, len(batch), 256):
-                rows = batch.slice(begin, 256)
+            for begin in range(0, len(batch), 64):
+                rows = batch.slice(begin, 64)
                 if file is None:
                     from pyspark import TaskContext
 
