@@ -8,7 +8,7 @@ the copy on its earliest row (lowest ``row_seq``), taken as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislerec.functions.text import (asset_key, asset_lookup_key, contains_ignoring_case,
@@ -24,6 +24,9 @@ LISTING_CAP = 50
 PAGE_SIZE = 12
 FIRST_PAGE_SIZE = 13
 
+# Characters of the pieces by which search texts find names.
+PIECE = 3
+
 PLACEHOLDER_IMAGE = "placeholder.jpg"
 
 
@@ -114,6 +117,38 @@ def search_products(products: DataFrame, term: str) -> DataFrame:
     return products.filter(contains_ignoring_case("name", term))
 
 
+def _pieces(text: str) -> Column:
+    """Every distinct substring of up to ``PIECE`` characters."""
+    at_place = lambda i: F.array(*[F.substring(text, i, F.lit(n)) for n in range(1, PIECE + 1)])
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(text)), at_place)))
+
+
+def count_search_results(terms: DataFrame, products: DataFrame) -> DataFrame:
+    """``terms`` (column ``search_query``) with ``products``: how many names
+    contain the text, ignoring case; 0 where none does.
+
+    Each text is compared only with the names that hold its rarest piece of
+    three characters (shorter texts are a piece themselves), so this is an
+    equality join whatever the number of texts and names.  Names that differ
+    only in case, and texts likewise, are compared once.
+    """
+    names = (products.groupBy(F.lower("name").alias("name")).agg(F.count(F.lit(1)).alias("products"))
+             .filter(F.length("name") > 0))
+    name_pieces = names.select("name", "products", F.explode(_pieces("name")).alias("piece"))
+    texts = terms.select(F.lower("search_query").alias("text")).filter(F.length("text") > 0).distinct()
+    text_pieces = (texts.select("text", F.explode(_pieces("text")).alias("piece"))
+                   .filter(F.length("piece") == F.least(F.length("text"), F.lit(PIECE))))
+    frequency = (name_pieces.select("piece").join(text_pieces.select("piece"), "piece", "left_semi")
+                 .groupBy("piece").agg(F.count(F.lit(1)).alias("names")))
+    # A text with a piece that no name holds finds nothing
+    rarest = (text_pieces.join(frequency, "piece", "left").groupBy("text")
+              .agg(F.min_by("piece", F.coalesce("names", F.lit(0))).alias("piece")))
+    found = (name_pieces.join(rarest, "piece").filter(F.contains("name", "text"))
+             .groupBy("text").agg(F.sum("products").alias("products")))
+    return (terms.withColumn("text", F.lower("search_query")).join(found, "text", "left")
+            .withColumn("products", F.coalesce("products", F.lit(0))).drop("text"))
+
+
 def dedupe_by_name(positioned: DataFrame) -> DataFrame:
     """One row per exact name: the last row's values at the first position.
 

@@ -10,6 +10,8 @@ exactly and NULL is a key value of its own.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,6 +98,19 @@ def weight_interactions(events: DataFrame) -> DataFrame:
     return weight_accepted(validate_interactions(events))
 
 
+def recheck_refused(refused: DataFrame) -> DataFrame:
+    """Refused events with the type they were meant to have.
+
+    ``corrected_type`` is set where an event was refused for its type alone
+    and passes all checks once blanks around the type are removed and its
+    ASCII letters are small.  It is NULL where the event stays refused.
+    """
+    spelled = F.translate(F.trim("interaction_type"), ascii_uppercase, ascii_lowercase)
+    passes = reject_reason(F.col("user_id"), spelled, F.col("search_query"), F.col("score")).isNull()
+    return refused.withColumn(
+        "corrected_type", F.when((F.col("reject_reason") == INVALID_TYPE) & passes, spelled))
+
+
 def interaction_ledger(weighted: DataFrame) -> DataFrame:
     """Fold weighted entries into one row per ledger key.
 

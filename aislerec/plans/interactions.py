@@ -49,15 +49,44 @@ def ingest_interactions(spark: SparkSession, root: str, out: str | None = None)
     """Batch ingest: validate, quarantine rejects, write the ledger.
 
     Writes ``<out>/quarantine`` (refused events with their reason) and
-    ``<out>/ledger``; both are overwritten as a whole, so a rerun over the
-    same input leaves them unchanged.  Returns the written ledger.
+    ``<out>/ledger`` (with the columns that merging needs); both are
+    overwritten as a whole, so a rerun over the same input leaves them
+    unchanged.  Returns the written ledger.
     """
     out = out or run_folder(spark, "ingest_interactions")
     validated = ops.validate_interactions(events(spark, root))
     write_table(validated.filter(F.col("reject_reason").isNotNull()), f"{out}/quarantine")
-    write_table(ops.interaction_ledger(ops.weight_accepted(validated)).select(*ops.LEDGER_COLUMNS),
-                f"{out}/ledger")
-    return spark.read.parquet(f"{out}/ledger")
+    write_table(ops.interaction_ledger(ops.weight_accepted(validated)), f"{out}/ledger")
+    return spark.read.parquet(f"{out}/ledger").select(*ops.LEDGER_COLUMNS)
+
+
+def replay_quarantine(spark: SparkSession, ingested: str, out: str) -> DataFrame:
+    """Accept the events of a quarantine that were refused for the spelling of
+    their type, and fold them into the ledger beside it.
+
+    Reads the folder ``ingested`` that ``ingest_interactions`` or an earlier
+    replay wrote, and writes the same two tables to ``out``, another folder.
+    Nothing that is read changes, so a replay that broke off is simply run
+    again.  Events that stay refused stay in quarantine as they are, which is
+    why replaying ``out`` adds nothing.  Returns the written ledger.
+    """
+    rechecked = ops.recheck_refused(spark.read.parquet(f"{ingested}/quarantine"))
+    accepted = (rechecked.filter(F.col("corrected_type").isNotNull())
+                .withColumns({"interaction_type": F.col("corrected_type"),
+                              "reject_reason": F.lit(None).cast("string")}))
+    merged = ops.merge_ledger(spark.read.parquet(f"{ingested}/ledger"),
+                              ops.interaction_ledger(ops.weight_accepted(accepted)))
+    write_table(merged, f"{out}/ledger")
+    write_table(rechecked.filter(F.col("corrected_type").isNull()).drop("corrected_type"),
+                f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/ledger").select(*ops.LEDGER_COLUMNS)
+
+
+def replay_refused_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest the posted events, then replay what was refused for a misspelled type."""
+    out = out or run_folder(spark, "replay_refused_events")
+    ingest_interactions(spark, root, f"{out}/ingested")
+    return replay_quarantine(spark, f"{out}/ingested", f"{out}/replayed")
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -123,6 +152,13 @@ def search_term_totals(spark: SparkSession, root: str) -> DataFrame:
     return ops.search_term_totals(ops.weight_interactions(events(spark, root)))
 
 
+def search_result_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per searched text, how many products of the whole catalog it finds."""
+    products = catalog_ops.distinct_products(read_table(spark, root, "catalog_ratings"))
+    terms = search_term_totals(spark, root).select("search_query", "searches")
+    return catalog_ops.count_search_results(terms, products)
+
+
 def hot_key_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Where accepted events concentrate: top shoppers, products and keys."""
     return ops.hot_key_report(ops.weight_interactions(events(spark, root)), k)

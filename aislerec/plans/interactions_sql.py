@@ -113,6 +113,21 @@ MERGE_LEDGER_SQL = INTERACTION_LEDGER_SQL
 
 INGEST_INTERACTIONS_SQL = INTERACTION_LEDGER_SQL
 
+# The ledger of all events once misspelled types are corrected.
+REPLAY_REFUSED_EVENTS_SQL = """WITH spelled AS (
+  SELECT *, translate(trim(interaction_type, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                      'abcdefghijklmnopqrstuvwxyz') AS meant
+  FROM interaction_events
+),
+corrected AS (
+  SELECT seq, ts, user_id, product_id, search_query, score,
+    CASE WHEN meant IN ('click', 'search', 'purchase') THEN meant ELSE interaction_type END
+      AS interaction_type
+  FROM spelled
+),""" + _LEDGER.replace("interaction_events", "corrected") + """
+SELECT user_id, interaction_type, product_id, search_query, score, last_ts, first_seq, events
+FROM ledger"""
+
 PARSE_EVENT_USER_IDS_SQL = """
 SELECT raw_user_id, user_id, user_id IS NOT NULL AS valid
 FROM (
@@ -145,6 +160,43 @@ SELECT search_query, CAST(count(*) AS BIGINT) AS searches, CAST(sum(weight) AS B
   CAST(count(DISTINCT user_id) AS BIGINT) AS shoppers
 FROM weighted WHERE interaction_type = 'search' GROUP BY search_query"""
 
+SEARCH_RESULT_COUNTS_SQL = "WITH " + _WEIGHTED + """,
+products AS (
+  SELECT id, arg_min(struct_pack(name := name), row_seq).name AS name
+  FROM catalog_ratings GROUP BY id
+),
+terms AS (
+  SELECT search_query, count(*) AS searches FROM weighted
+  WHERE interaction_type = 'search' GROUP BY search_query
+)
+SELECT search_query, CAST(searches AS BIGINT) AS searches,
+  CAST(count(p.id) AS BIGINT) AS products
+FROM terms t LEFT JOIN products p ON contains(lower(p.name), lower(t.search_query))
+GROUP BY ALL"""
+
+# Every date with clicks or purchases, with the products that rose most
+# against the seven dates before its own seven.
+STREAM_TRENDING_PRODUCTS_SQL = "WITH " + _WEIGHTED + """,
+daily AS (
+  SELECT CAST(ts AS DATE) AS day, product_id, sum(weight) AS weight FROM weighted
+  WHERE interaction_type IN ('click', 'purchase') AND product_id IS NOT NULL GROUP BY ALL
+),
+sums AS (
+  SELECT d.day, w.product_id,
+    coalesce(sum(w.weight) FILTER (w.day > d.day - 7), 0) AS weight,
+    coalesce(sum(w.weight) FILTER (w.day <= d.day - 7), 0) AS before
+  FROM (SELECT DISTINCT day FROM daily) d
+  JOIN daily w ON w.day BETWEEN d.day - 13 AND d.day
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY weight - before DESC, product_id) AS rank
+  FROM sums WHERE weight > 0
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, product_id, CAST(weight AS BIGINT) AS weight,
+  CAST(weight - before AS BIGINT) AS rise
+FROM ranked WHERE rank <= 3"""
+
 PRODUCT_INTEREST_TOTALS_SQL = "WITH " + _WEIGHTED + """,
 products AS (
   SELECT id, arg_min(struct_pack(name := name), row_seq).name AS name
