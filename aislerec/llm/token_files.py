@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import os
 import uuid
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +33,8 @@ from .schema import type_text
 KNOWN_WORDS = 1 << 20
 #: Words that are encoded at once.
 NEW_WORDS = 1 << 12
+#: Marks that a tokenizer cuts from the letters before them.
+PUNCTUATION = ".,!?;:)"
 _tokenizers: dict = {}
 
 
@@ -58,21 +59,44 @@ def _text_encoder(tokenizer, dtype):
     return encode
 
 
+def _encode_each(tokenizer, texts: list[str], dtype) -> list[bytes]:
+    return [np.array(x.ids, dtype).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _bare(word: bytes) -> tuple[str, str]:
+    """A word's letters in lower case and the punctuation after them.
+
+    The two are encoded apart by tokenizers that lower-case and that cut between
+    letters and punctuation.  Below U+0300 no character joins its neighbour, so
+    lower-casing first changes nothing.
+    """
+    text = word.decode()
+    if max(text) < "\u0300":
+        text = text.lower()
+    core = text.rstrip(PUNCTUATION)
+    return (core, text[len(core):]) if core[-1:].isalpha() else (text, "")
+
+
 def _word_encoder(tokenizer, known, dtype):
     """Encode each distinct word once and join the ids of a text's words."""
+    words, cores = known.setdefault("words", {}), known.setdefault("cores", {})
+
+    def learn(new):
+        parts = [_bare(word) for word in new]
+        missing = list({part for both in parts for part in both if part and part not in cores})
+        for begin in range(0, len(missing), NEW_WORDS):
+            run = missing[begin:begin + NEW_WORDS]
+            cores.update(zip(run, _encode_each(tokenizer, run, dtype)))
+        words.update((word, cores[core] + cores.get(tail, b"")) for word, (core, tail) in zip(new, parts))
+
     def encode(texts):
         split = [text.encode().split() for text in texts]
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        new = [word for word in set().union(*split) if word not in known]
-        for begin in range(0, len(new), NEW_WORDS):
-            some = new[begin:begin + NEW_WORDS]
-            found = [x.ids for x in tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)]
-            ids = np.fromiter(chain.from_iterable(found), dtype).tobytes()
-            ends = (np.cumsum([0, *map(len, found)]) * dtype.itemsize).tolist()
-            known.update((word, ids[i:j]) for word, i, j in zip(some, ends, ends[1:]))
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
+        if len(words) > KNOWN_WORDS:
+            words.clear()
+            cores.clear()
+        learn(list(set().union(*split).difference(words)))
+        for text in split:
+            yield b"".join(map(words.__getitem__, text))
     return encode
 
 
@@ -99,9 +123,9 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
     no other ids.  Documents come in ascending order of id, a null id first;
     equal ids are ordered by text.  An empty table gives no files.
 
-    ``by_word`` suits tokenizers that drop white space and never look beyond
-    it: a text's ids are then those of its words, and each distinct word is
-    encoded once.
+    ``by_word`` suits tokenizers that lower-case, drop white space and cut
+    between letters and punctuation: a text's ids are then those of its words,
+    and each distinct word is encoded once.
     """
     source = tokenizer_path or default_tokenizer_path()
     with open(source, encoding="utf-8") as file:

@@ -22,7 +22,7 @@ from aislerec.llm.tokenizer_alignment import Aligner, align_tokenizers, compose,
 TEXTS = [
     "It's 12'3 o'clock, and I'LL go", "it's 12'3 o'clock,  and \n x  y ", "tail ", " ", "  ", "\n", None, "",
     "a\x0bb\x0cc\x1cd\x85e\xa0f g", "<|endoftext|> x<|endoftext|>y </s> <s>", "é İ ΑΣ Σ ́a", "x　y z᠎ q​b",
-    "▁x a▁b", "日本語" * 3000, "one two " * 2000, "same text", "same text",
+    "▁x a▁b", "Ok, ok. OK... (Ok) ok?! x2. 2x, ªº. ĥĤ: ß; ŉ’ K̇. H̱, ,. don’t. Don't! \x00, a\x00.", "日本語" * 3000, "one two " * 2000, "same text", "same text",
 ]
 
 
