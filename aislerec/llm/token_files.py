@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,6 @@ from .schema import type_text
 
 #: Distinct words whose ids a worker remembers.
 KNOWN_WORDS = 1 << 20
-#: Words that are encoded at once.
-NEW_WORDS = 1 << 12
 #: Marks that a tokenizer cuts from the letters before them.
 PUNCTUATION = ".,!?;:)"
 _tokenizers: dict = {}
@@ -59,10 +58,6 @@ def _text_encoder(tokenizer, dtype):
     return encode
 
 
-def _encode_each(tokenizer, texts: list[str], dtype) -> list[bytes]:
-    return [np.array(x.ids, dtype).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
 def _bare(word: bytes) -> tuple[str, str]:
     """A word's letters in lower case and the punctuation after them.
 
@@ -71,32 +66,44 @@ def _bare(word: bytes) -> tuple[str, str]:
     lower-casing first changes nothing.
     """
     text = word.decode()
-    if max(text) < "\u0300":
+    if text.isascii() or max(text) < "\u0300":
         text = text.lower()
     core = text.rstrip(PUNCTUATION)
     return (core, text[len(core):]) if core[-1:].isalpha() else (text, "")
 
 
-def _word_encoder(tokenizer, known, dtype):
-    """Encode each distinct word once and join the ids of a text's words."""
-    words, cores = known.setdefault("words", {}), known.setdefault("cores", {})
+class _WordIds(dict):
+    """The ids of words as bytes.  A distinct word is encoded when it is first asked for."""
+
+    def __init__(self, tokenizer, dtype):
+        self.encode, self.kind, self.cores = tokenizer.encode_batch_fast, dtype.char, {}
+
+    def _of(self, text: str) -> bytes:
+        ids = self.cores.get(text)
+        if ids is None:
+            (found,) = self.encode([text], add_special_tokens=False)
+            ids = self.cores[text] = array(self.kind, found.ids).tobytes()
+        return ids
 
-    def learn(new):
-        parts = [_bare(word) for word in new]
-        missing = list({part for both in parts for part in both if part and part not in cores})
-        for begin in range(0, len(missing), NEW_WORDS):
-            run = missing[begin:begin + NEW_WORDS]
-            cores.update(zip(run, _encode_each(tokenizer, run, dtype)))
-        words.update((word, cores[core] + cores.get(tail, b"")) for word, (core, tail) in zip(new, parts))
+    def __missing__(self, word: bytes) -> bytes:
+        core, tail = _bare(word)
+        ids = self[word] = self._of(core) + self._of(tail)
+        return ids
+
+    def clear(self) -> None:
+        super().clear()
+        self.cores.clear()
+
+
+def _word_encoder(tokenizer, known, dtype):
+    """Join the ids of a text's words."""
+    words = known.setdefault(dtype.char, _WordIds(tokenizer, dtype))
 
     def encode(texts):
-        split = [text.encode().split() for text in texts]
-        if len(words) > KNOWN_WORDS:
-            words.clear()
-            cores.clear()
-        learn(list(set().union(*split).difference(words)))
-        for text in split:
-            yield b"".join(map(words.__getitem__, text))
+        for text in texts:
+            if len(words) > KNOWN_WORDS:
+                words.clear()
+            yield b"".join(map(words.__getitem__, text.encode().split()))
     return encode
 
 
