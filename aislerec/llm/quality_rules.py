@@ -153,8 +153,10 @@ def order_by_rejection_per_cost(docs: DataFrame, text_col: str, rules: Mapping[s
         sample.count()
         value = {}
         for name, rule in rules.items():
+            rejects = sample.agg(F.count_if(rule(F.col("text"))))
+            rejects.first()  # compiles the rule, which is no part of its cost by row
             began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule(F.col("text")))).first()[0]
+            rejected = rejects.first()[0]
             value[name] = rejected / (time.perf_counter() - began)
     finally:
         sample.unpersist()
