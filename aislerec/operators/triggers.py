@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislerec.operators.interactions import TRIGGER_EVERY
@@ -28,6 +28,8 @@ from aislerec.operators.numbering import number_rows, running_total
 from aislerec.sources.schemas import PRODUCT_SCORES
 
 PRODUCT_KEY = ["user_id", "interaction_type", "product_id"]
+#: Neighbouring triggers of a user that are worked out together.
+BLOCK = 64
 
 
 def number_ledger_keys(ledger: DataFrame) -> DataFrame:
@@ -90,15 +92,29 @@ def scan_timeline(keys: DataFrame, product_rows: DataFrame,
     return Timeline(keys=numbered, events=bucketed)
 
 
-def scores_at_points(bucketed: DataFrame, points: DataFrame) -> DataFrame:
-    """The product-score map of every point from bucketed product events.
+@dataclass
+class TriggerScores:
+    """The score maps of all refresh points, written down once per change.
+
+    A span says that ``product_id`` has ``map_score`` in the user's maps from
+    trigger ``since`` to trigger ``until``.  A product that is in a user's map
+    stays in all later ones, so its spans follow each other without a gap.
+    There are never more spans than events, while the maps of a very active
+    shopper hold the square of that.
+    """
+
+    points: DataFrame    # user_id, trigger_no, trigger_seq
+    spans: DataFrame     # user_id, product_id, map_score, since, until
+
+
+def score_spans(bucketed: DataFrame, points: DataFrame) -> DataFrame:
+    """The spans of every point's score map from bucketed product events.
 
     Weights are summed per (key, bucket), which leaves at most one row per
     refresh point of the key's user.  A window over those rows gives each
     key's running value and the bucket where it next changes; the value
-    holds for every trigger until then, so each row is exploded straight
-    into its output rows.  Contributions from buckets before a user's first
-    listed point are carried into it.
+    holds for every trigger until then.  Contributions from buckets before a
+    user's first listed point are carried into it.
     """
     partial = bucketed.groupBy(*PRODUCT_KEY, "bucket").agg(
         F.sum("weight").alias("w"), F.min("seq").alias("fs"))
@@ -120,33 +136,74 @@ def scores_at_points(bucketed: DataFrame, points: DataFrame) -> DataFrame:
                .withColumn("value", F.sum("w").over(
                    by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
                .withColumn("next_bucket", F.lead("bucket").over(by_bucket))
-               .join(per_user, "user_id")
-               # Spread one user's products again before they are expanded
-               .repartition("user_id", "product_id"))
+               .join(per_user, "user_id"))
     lo = F.greatest(F.col("bucket"), F.col("first"))
     hi = F.least(F.coalesce(F.col("next_bucket") - 1, F.col("last")), F.col("last"),
                  F.when(F.col("_later.first_seq") > F.col("first_seq"),
                         F.col("_later.start") - 1).otherwise(F.col("last")))
-    per_product = (running.filter(lo <= hi)
-                   .select("user_id", "product_id", "value",
-                           F.explode(F.sequence(lo, hi)).alias("t")))
-    maps = per_product.groupBy("user_id", F.col("t").alias("trigger_no")).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("product_id", "value"))))
-        .alias("product_scores"))
-    return (points.join(maps, ["user_id", "trigger_no"], "left")
-            .select("user_id", "trigger_no", "trigger_seq",
-                    F.coalesce(F.col("product_scores"), empty_scores()).alias("product_scores")))
+    return running.filter(lo <= hi).select(
+        "user_id", "product_id", F.col("value").alias("map_score"), lo.alias("since"), hi.alias("until"))
 
 
-def trigger_product_scores(weighted: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For every trigger, the user's product-score map as of that trigger.
+def trigger_block(trigger_no: str) -> Column:
+    """The block of neighbouring triggers that a trigger number belongs to."""
+    return F.floor(F.col(trigger_no) / BLOCK).cast("bigint")
+
+
+def score_maps(scores: TriggerScores) -> DataFrame:
+    """Every refresh point with its product-score map.
+
+    Spans travel once per block of triggers that they touch, and the maps are
+    built where a block's points and spans meet.  So no map is ever shuffled,
+    and the points of one shopper are spread over tasks.
+    """
+    span = F.struct("product_id", "map_score", "since", "until")
+    touched = F.explode(F.sequence(F.floor(F.col("since") / BLOCK), F.floor(F.col("until") / BLOCK)))
+    rows = scores.spans.select("user_id", touched.alias("block"), span.alias("span")).unionByName(
+        scores.points.select("user_id", trigger_block("trigger_no").alias("block"),
+                             F.struct("trigger_no", "trigger_seq").alias("point")),
+        allowMissingColumns=True)
+    blocks = rows.groupBy("user_id", "block").agg(F.sort_array(F.collect_list("span")).alias("spans"),
+                                                  F.collect_list("point").alias("points"))
+    held = F.filter("spans", lambda s: (s["since"] <= F.col("point.trigger_no"))
+                    & (s["until"] >= F.col("point.trigger_no")))
+    entries = F.transform(held, lambda s: F.struct(s["product_id"], s["map_score"]))
+    return (blocks.select("user_id", "spans", F.explode("points").alias("point"))
+            .select("user_id", "point.trigger_no", "point.trigger_seq",
+                    F.map_from_entries(entries).cast(PRODUCT_SCORES).alias("product_scores")))
+
+
+def map_sizes(scores: TriggerScores) -> DataFrame:
+    """Every refresh point with the number of products in its map."""
+    entered = scores.spans.groupBy("user_id", "product_id").agg(F.min("since").alias("trigger_no"))
+    changes = (scores.points.select("user_id", "trigger_no", F.lit(0).alias("new"))
+               .unionByName(entered.select("user_id", "trigger_no", F.lit(1).alias("new")))
+               .groupBy("user_id", "trigger_no").agg(F.sum("new").alias("new")))
+    so_far = Window.partitionBy("user_id").orderBy("trigger_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return changes.select("user_id", "trigger_no", F.sum("new").over(so_far).cast("int").alias("map_size"))
+
+
+def scores_at_points(bucketed: DataFrame, points: DataFrame) -> DataFrame:
+    """The product-score map of every point from bucketed product events."""
+    return score_maps(TriggerScores(points, score_spans(bucketed, points)))
+
+
+def trigger_scores(weighted: DataFrame, ledger: DataFrame) -> TriggerScores:
+    """The scores of every trigger of the users, as spans.
 
     ``weighted`` are accepted weighted entries (one per seq) and ``ledger``
-    their ledger.  Two ordered scans in all: the timeline and the values.
+    their ledger.
     """
     timeline = scan_timeline(ledger.select("user_id", "first_seq"),
                              product_events(weighted).select(*PRODUCT_KEY, "seq", "weight"))
-    return scores_at_points(timeline.events, points_from_numbered(timeline.keys))
+    points = points_from_numbered(timeline.keys)
+    return TriggerScores(points, score_spans(timeline.events, points))
+
+
+def trigger_product_scores(weighted: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For every trigger, the user's product-score map as of that trigger."""
+    return score_maps(trigger_scores(weighted, ledger))
 
 
 def latest_trigger_per_user(points: DataFrame) -> DataFrame:
