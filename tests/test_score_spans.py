@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislerec.operators import interactions as ev
+from aislerec.operators import recommend as rec
 from aislerec.operators import triggers as trig
 
 
@@ -56,3 +57,43 @@ def test_spans_do_not_outnumber_the_events(scores, maps):
 def test_map_sizes(scores, maps):
     sizes = {tuple(r) for r in trig.map_sizes(scores[1]).collect()}
     assert sizes == {(r.user_id, r.trigger_no, len(r.product_scores)) for r in maps.collect()}
+
+
+@pytest.fixture(scope="module")
+def both_ways(spark, scores, maps):
+    """Requests with their interacted items per request and as spans."""
+    dictionary = spark.range(380).select(F.format_string("P%d", "id").alias("id"), (F.col("id") * 7 % 380).alias("code"))
+    return (rec.parse_requests(trig.map_sizes(scores[1])).persist(), rec.interacted_items(maps, dictionary).persist(),
+            rec.interacted_items(scores[1].spans, dictionary).persist())
+
+
+def rows_of(frame):
+    return sorted(map(tuple, frame.select(*sorted(frame.columns)).collect()))
+
+
+def test_interacted_items_at_each_trigger(both_ways):
+    _, single, spans = both_ways
+    assert rows_of(rec.at_each_trigger(spans)) == rows_of(single)
+
+
+def test_proxy_picks(spark, both_ways):
+    requests, single, spans = both_ways
+    users = spark.createDataFrame([(0, [1.0, -0.5])], "id int, features array<float>")
+    # Many equal scores, so that ties count
+    items = spark.range(380).select(F.col("id").cast("int").alias("id"), F.array(
+        (F.col("id") % 11 - 5).cast("float"), (F.col("id") % 3).cast("float")).alias("features"))
+    want, got = (rows_of(rec.proxy_picks(requests, found, users, items)) for found in (single, spans))
+    assert got == want and len(want) > 300
+
+
+def test_model_route(spark, both_ways):
+    requests, single, spans = both_ways
+    routes = requests.withColumn("route", F.lit(rec.MODEL))
+    # The picks are partly unnamed and partly among the lowest interacted codes
+    top = requests.select("raw_user_id", "user_id", "trigger_no", F.explode(F.array(
+        F.struct(F.lit(1).alias("rank"), F.lit(7).cast("bigint").alias("item_id_numeric")),
+        F.struct(F.lit(2).alias("rank"), F.lit(5).cast("bigint").alias("item_id_numeric")))).alias("p")).select(
+        "raw_user_id", "user_id", "trigger_no", "p.*")
+    names = spark.range(380).filter("id % 5 > 0").select(F.col("id").alias("item_id_numeric"), F.lit("n").alias("name"))
+    want, got = (rows_of(rec.model_route_recommendations(routes, top, found, names)) for found in (single, spans))
+    assert got == want and len(want) > 300
