@@ -45,8 +45,12 @@ def stamp_interactions(events: DataFrame, now: str | None = None) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per seq: redelivered copies are identical, keep any one."""
-    return events.dropDuplicates(["seq"])
+    """One row per seq: redelivered copies are identical, keep any one.
+
+    Copies are rare, so looking for them before the shuffle would only sort
+    whole input files.  They are dropped where the rows of a seq meet.
+    """
+    return events.repartition("seq").dropDuplicates(["seq"])
 
 
 def reject_reason(user_id: Column, interaction_type: Column, search_query: Column,
@@ -61,14 +65,19 @@ def reject_reason(user_id: Column, interaction_type: Column, search_query: Colum
             .when(bad_type, F.lit(INVALID_TYPE)))
 
 
-def validate_interactions(events: DataFrame) -> DataFrame:
-    """Distinct events with ``reject_reason`` (NULL when accepted)."""
-    return distinct_events(events).withColumn(
+def check_interactions(events: DataFrame) -> DataFrame:
+    """Events with ``reject_reason`` (NULL when accepted), copies included."""
+    return events.withColumn(
         "reject_reason",
         reject_reason(F.col("user_id"), F.col("interaction_type"), F.col("search_query"),
                       F.col("score")))
 
 
+def validate_interactions(events: DataFrame) -> DataFrame:
+    """Distinct events with ``reject_reason`` (NULL when accepted)."""
+    return check_interactions(distinct_events(events))
+
+
 def type_weight(interaction_type: Column) -> Column:
     expr = None
     for name, weight in TYPE_WEIGHTS.items():
@@ -78,7 +87,7 @@ def type_weight(interaction_type: Column) -> Column:
 
 
 def weight_accepted(validated: DataFrame) -> DataFrame:
-    """Accepted rows of ``validate_interactions`` as weighted entries.
+    """Accepted rows of ``check_interactions`` as weighted entries.
 
     The client's score plays no part.  Searches keep only their query and
     other types only their product.
@@ -94,8 +103,10 @@ def weight_accepted(validated: DataFrame) -> DataFrame:
 
 
 def weight_interactions(events: DataFrame) -> DataFrame:
-    """Raw events to weighted accepted entries (one per distinct seq)."""
-    return weight_accepted(validate_interactions(events))
+    """Raw events to weighted accepted entries (one per distinct seq).
+
+    Copies share their outcome, so only accepted entries are compared."""
+    return distinct_events(weight_accepted(check_interactions(events)))
 
 
 def recheck_refused(refused: DataFrame) -> DataFrame:

@@ -95,6 +95,17 @@ def test_copies_count_once(spark):
     assert ev.validate_interactions(df).count() == 2
 
 
+def test_copies_are_looked_for_only_among_accepted_rows_that_meet(spark, capsys):
+    def before_shuffle(frame):
+        frame.explain()
+        return capsys.readouterr().out.rpartition("Exchange")[2]
+
+    events = events_df(spark, WALK)
+    assert "Sort" not in before_shuffle(ev.validate_interactions(events))
+    accepted = before_shuffle(ev.weight_interactions(events))
+    assert "Sort" not in accepted and "Filter" in accepted
+
+
 def test_numbering_splits_hot_group(spark):
     df = spark.range(0, 5000).select(
         F.when(F.col("id") % 4 > 0, F.lit("hot")).otherwise((F.col("id") % 7).cast("string"))
