@@ -109,6 +109,11 @@ def weight_interactions(events: DataFrame) -> DataFrame:
     return distinct_events(weight_accepted(check_interactions(events)))
 
 
+def refused_interactions(events: DataFrame) -> DataFrame:
+    """Distinct refused events with their ``reject_reason``."""
+    return distinct_events(check_interactions(events).filter(F.col("reject_reason").isNotNull()))
+
+
 def recheck_refused(refused: DataFrame) -> DataFrame:
     """Refused events with the type they were meant to have.
 

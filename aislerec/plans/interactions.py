@@ -54,9 +54,9 @@ def ingest_interactions(spark: SparkSession, root: str, out: str | None = None)
     unchanged.  Returns the written ledger.
     """
     out = out or run_folder(spark, "ingest_interactions")
-    validated = ops.validate_interactions(events(spark, root))
-    write_table(validated.filter(F.col("reject_reason").isNotNull()), f"{out}/quarantine")
-    write_table(ops.interaction_ledger(ops.weight_accepted(validated)), f"{out}/ledger")
+    posted = events(spark, root)
+    write_table(ops.refused_interactions(posted), f"{out}/quarantine")
+    write_table(ops.interaction_ledger(ops.weight_interactions(posted)), f"{out}/ledger")
     return spark.read.parquet(f"{out}/ledger").select(*ops.LEDGER_COLUMNS)
 
 

@@ -314,3 +314,13 @@ def test_hot_keys_keep_null_and_empty_apart(spark):
                    ("product", 1): ("", 1, 0.25), ("product", 2): ("A", 1, 0.25),
                    ("ledger_key", 1): ("1|click|A|", 1, 0.25), ("ledger_key", 2): ("1|click||", 1, 0.25),
                    ("ledger_key", 3): ("1|click||", 1, 0.25), ("ledger_key", 4): ("2|search||q", 1, 0.25)}
+
+def test_refused_events_are_kept_once_with_their_reason(spark, capsys):
+    # Events made up for this test; the second one has no type that the shop accepts
+    rows = [(1, "u", "click", "p", None, 1.0), (2, "u", "view", "p", None, 1.0)]
+    events = spark.createDataFrame(
+        rows + rows, "seq bigint, user_id string, interaction_type string, product_id string, search_query string, score double")
+    refused = ev.refused_interactions(events)
+    assert [(r.seq, r.reject_reason) for r in refused.collect()] == [(2, ev.INVALID_TYPE)]
+    refused.explain()
+    assert "Filter" in capsys.readouterr().out.rpartition("Exchange")[2]
