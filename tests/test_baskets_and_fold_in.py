@@ -6,7 +6,9 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 
+from aislerec.operators import baskets as basket_ops
 from aislerec.operators.baskets import bought_together
 from aislerec.operators.fold_in import fold_in_users
 from aislerec.operators.top_items import top_items, write_item_blocks
@@ -27,6 +29,21 @@ def test_pairs_of_long_and_short_baskets_equal_brute_force(spark):
         assert {tuple(row) for row in bought_together(table, section=section).collect()} == want
 
 
+def test_a_task_hands_on_each_pair_once_while_its_totals_fit(monkeypatch):
+    monkeypatch.setattr(basket_ops, "HELD_PAIRS", 4)
+    batch = pa.record_batch({"one": pa.array([[3, 1, 2]] * 5, pa.list_(pa.int64())),
+                             "other": pa.array([None] * 5, pa.list_(pa.int64()))})
+    totals = [tuple(row.values()) for found in basket_ops._count_pairs([batch]) for row in found.to_pylist()]
+    assert sorted(totals) == [(1, 2, 5), (1, 3, 5), (2, 3, 5)]
+
+
+def test_pairs_are_summed_by_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(basket_ops, "SUMMED_PAIRS", 10)
+    sizes = spark.createDataFrame([("u", 20), ("v", 3)], "user_id string, products bigint")
+    assert basket_ops._summing_tasks(sizes, 100) == 20  # 190 and 3 pairs
+    assert basket_ops._summing_tasks(sizes, 12) == 7  # 66 different ones at most
+
+
 def test_folded_in_factors_solve_the_least_squares_problem(spark):
     rng = np.random.default_rng(2)
     items = {i: rng.normal(size=3).tolist() for i in range(20)}
