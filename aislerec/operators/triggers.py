@@ -120,22 +120,22 @@ def score_spans(bucketed: DataFrame, points: DataFrame) -> DataFrame:
         F.sum("weight").alias("w"), F.min("seq").alias("fs"))
     per_user = points.groupBy("user_id").agg(F.min("trigger_no").alias("first"),
                                              F.max("trigger_no").alias("last"))
-    # One shuffle by (user, product) serves every window below: the key
-    # windows partition by (user, type, product), a finer grouping.
+    # One shuffle by (user, product) serves every window below, and the order
+    # of the first one serves the others too: each task sorts its rows once.
     product = Window.partitionBy("user_id", "product_id")
     key = Window.partitionBy("user_id", "product_id", "interaction_type")
     by_bucket = key.orderBy("bucket")
-    keyed = (partial.repartition("user_id", "product_id")
-             .withColumn("first_seq", F.min("fs").over(key))
-             .withColumn("start", F.min("bucket").over(key)))
+    valued = (partial.repartition("user_id", "product_id")
+              .withColumn("value", F.sum("w").over(
+                  by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+              .withColumn("next_bucket", F.lead("bucket").over(by_bucket)))
     # A product's click and purchase keys: the one created later takes over
     # from its first bucket on, so the earlier key's value stops before it.
     takeover = F.max_by(F.struct("first_seq", "start"), "first_seq").over(product)
-    running = (keyed
+    running = (valued
+               .withColumn("first_seq", F.min("fs").over(key))
+               .withColumn("start", F.min("bucket").over(key))
                .withColumn("_later", takeover)
-               .withColumn("value", F.sum("w").over(
-                   by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-               .withColumn("next_bucket", F.lead("bucket").over(by_bucket))
                .join(per_user, "user_id"))
     lo = F.greatest(F.col("bucket"), F.col("first"))
     hi = F.least(F.coalesce(F.col("next_bucket") - 1, F.col("last")), F.col("last"),

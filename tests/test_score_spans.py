@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aislerec.operators import interactions as ev
 from aislerec.operators import recommend as rec
 from aislerec.operators import triggers as trig
+from aislerec.plans import recommend as jobs
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,15 @@ def test_spans_do_not_outnumber_the_events(scores, maps):
     assert scores[1].spans.count() <= len(scores[0]) < entries / 5
 
 
+def test_spans_are_worked_out_once_for_all_readers(spark, scores, scratch):
+    columns = "seq bigint, user_id string, interaction_type string, product_id string, search_query string, score double"
+    spark.createDataFrame(scores[0], columns).withColumn("ts", F.lit("2026-09-01").cast("timestamp_ntz")).write.parquet(
+        f"{scratch}/interaction_events.parquet")
+    found = jobs.event_trigger_scores(spark, scratch)
+    assert rows_of(found.spans) == rows_of(scores[1].spans)
+    assert all("/score-spans/" in name for name in found.spans.inputFiles())
+
+
 def test_map_sizes(scores, maps):
     sizes = {tuple(r) for r in trig.map_sizes(scores[1]).collect()}
     assert sizes == {(r.user_id, r.trigger_no, len(r.product_scores)) for r in maps.collect()}
