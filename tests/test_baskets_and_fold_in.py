@@ -7,6 +7,7 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from aislerec.operators import baskets as basket_ops
 from aislerec.operators.baskets import bought_together
@@ -68,3 +69,11 @@ def test_rounded_scores_tie_by_code(spark):
     users = spark.createDataFrame([(1, [1.0])], "user_id bigint, features array<double>")
     ranked = lambda decimals: [r.item_id_numeric for r in top_items(users, write_item_blocks(items, block_items=1), 2, decimals).collect()]
     assert ranked(None) == [5, 3] and ranked(6) == [3, 5]
+
+
+def test_users_are_scored_by_several_tasks(spark):
+    users = spark.range(400).select((F.col("id") % 200).alias("user_id"), F.array(F.lit(1.0)).alias("features")).distinct()
+    items = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "id int, features array<double>")
+    best = top_items(users, write_item_blocks(items), 1).withColumn("task", F.spark_partition_id()).collect()
+    assert len(best) == 200 and {r.item_id_numeric for r in best} == {2}
+    assert len({r.task for r in best}) >= 4
