@@ -137,6 +137,18 @@ def test_compacted_ledger_equals_batch(spark, scratch):
     assert got == {(r.user_id, r.trigger_no): r.product_scores for r in want.collect()}
 
 
+def test_batch_writes_only_the_keys_it_touched(spark, scratch):
+    data = made_up_events(spark, 120)
+    state = events.EventStreamState(f"{scratch}/state")
+    batches = [data.filter("seq < 110"), data.filter("seq >= 110")]
+    for batch_id, batch in enumerate(batches):
+        events.process_event_batch(batch, batch_id, state)
+    for batch_id, batch in enumerate(batches):
+        written = spark.read.parquet(f"{state.ledger}/deltas/batch={batch_id}")
+        assert sorted_rows(written, ev.LEDGER_COLUMNS) == sorted_rows(
+            ev.interaction_ledger(ev.weight_interactions(batch)), ev.LEDGER_COLUMNS)
+
+
 def test_late_fifth_key_fires_its_trigger(spark, scratch):
     rows = [(s, T0, "1", "click", f"EL{s}", None, 1.0) for s in (10, 20, 30, 40, 50)]
     data = spark.createDataFrame(rows, INTERACTION_EVENTS)
