@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aislerec.operators import interactions as ev
 from aislerec.operators import triggers as trig
 from aislerec.plans.recommend import ServingCache
-from aislerec.sources import models
+from aislerec.sources import models, topic
 from aislerec.sources.schemas import INTERACTION_EVENTS, RECOMMENDATION_STORE, REGISTRATIONS, TRIGGER_MESSAGES
 from aislerec.sources.tables import stream_folder
 from aislerec.streaming import consumer, events, registration, topics
@@ -234,6 +234,13 @@ def test_the_largest_trigger_seq_wins_over_later_messages(spark, scratch):
     assert [r.reject_reason for r in consumer.read_rejects(spark, state).collect()] == ["malformed"]
 
 
+def test_the_winning_message_is_found_without_its_map(spark):
+    decoded = topic.decode_trigger_messages(message(spark, 0, "1", 1).union(message(spark, 1, " 1", 3)))
+    newest = topic.latest_trigger_messages(decoded.drop("product_scores"))
+    assert [(r.user_id, r.offset) for r in newest.collect()] == [(1, 1)]
+    assert "product_scores" not in newest.columns
+
+
 def test_a_half_written_batch_is_published_again(spark, scratch):
     fired = spark.createDataFrame([("1", 1, 5, {"EL1": 3}), ("2", 1, 9, {})],
                                   "user_id string, trigger_no bigint, trigger_seq bigint, product_scores map<string,bigint>")
